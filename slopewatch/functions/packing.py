@@ -20,7 +20,7 @@ REMARK_PATTERN = r"^\[([^\]]*)\]設備編號：(.*) 來源時間：(.*)$"
 
 def fmt3(x: Column) -> Column:
     """A double rounded to at most 3 decimals, as text (exact binary rounding, half even)."""
-    return F.format_number(x, "0.0##")
+    return F.call_function("format_number", x, F.lit("0.0##"))
 
 
 def num_text(x: Column) -> Column:
