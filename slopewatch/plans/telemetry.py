@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopewatch.functions.packing import FEED_TELEMETRY, num_text, pack_fields
-from slopewatch.functions.timefmt import epoch_micros, epoch_micros_to_local_text, hours_ago, ntz_literal, whole_minutes_between
+from slopewatch.functions.timefmt import epoch_micros_to_local_text, hours_ago, ntz_literal, whole_minutes_between
 from slopewatch.operators.asof import asof_latest
 from slopewatch.operators.ranking import pick_first_by
 from slopewatch.operators.replay import DEFAULT_FIRST_RUN, DEFAULT_RUNS, carry_forward
@@ -203,11 +203,6 @@ def snapshot_age(current: DataFrame, run_time: _dt.datetime) -> DataFrame:
     )
 
 
-def snapshot_micros(current: DataFrame) -> DataFrame:
-    """Snapshot times as epoch microseconds, reading the wall-clock time as UTC."""
-    return current.select("device_id", "channel", epoch_micros(F.col("ts")).alias("micros"))
-
-
 def micros_to_text(micros: DataFrame, zone: str = "Asia/Taipei") -> DataFrame:
     """Epoch microseconds to local ISO text in whole seconds (fraction dropped)."""
     return micros.select("device_id", "channel", "micros", epoch_micros_to_local_text(F.col("micros"), zone).alias("text"))
