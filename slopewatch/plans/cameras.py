@@ -14,6 +14,7 @@ from urllib.parse import urljoin
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from slopewatch.sources.tables import read_table
 
@@ -24,7 +25,7 @@ _SCRIPT = r"(?is)<script\b.*?</script\s*>"
 _HREF = r"""(?is)<a\s[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
     """Resolve ``href`` against ``base`` as a browser resolves a relative reference."""
     return pd.Series([None if b is None or h is None else urljoin(b, h) for b, h in zip(base, href)])
