@@ -37,11 +37,33 @@ def to_datetime(value: _dt.datetime | str) -> _dt.datetime:
     return _dt.datetime.fromisoformat(value)
 
 
-def floor_minutes(ts: Column | str, minutes: int = SLOT_MINUTES) -> Column:
-    """Floor a timestamp to a multiple of ``minutes`` within its hour."""
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock time, with no time zone applied."""
+    return F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit(EPOCH_TEXT)), col_of(ts))
+
+
+def micros_interval(micros: Column) -> Column:
+    """A day-time interval of ``micros`` microseconds."""
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
+def floor_micros(ts: Column | str, unit_micros: int) -> Column:
+    """Floor a wall-clock time to a multiple of ``unit_micros`` since the epoch (zone-free)."""
     t = col_of(ts)
-    minute_floor = F.floor(F.minute(t) / minutes) * minutes
-    return F.date_trunc("hour", t) + F.make_dt_interval(F.lit(0), F.lit(0), minute_floor.cast("int"))
+    return t - micros_interval(F.pmod(epoch_micros(t), F.lit(unit_micros)))
+
+
+def bucket_id(ts: Column | str, unit_micros: int) -> Column:
+    """Index of the ``unit_micros``-wide bucket holding a wall-clock time (zone-free)."""
+    return F.floor(epoch_micros(ts) / F.lit(unit_micros)).cast("bigint")
+
+
+def floor_minutes(ts: Column | str, minutes: int = SLOT_MINUTES) -> Column:
+    """Floor a timestamp to a multiple of ``minutes`` (10:07:03 gives 10:00:00 for ten minutes)."""
+    return floor_micros(ts, minutes * MICROS_PER_MINUTE)
 
 
 def next_slot(ts: Column | str, minutes: int = SLOT_MINUTES) -> Column:
@@ -57,19 +79,37 @@ def next_slot_py(run_time: _dt.datetime, minutes: int = SLOT_MINUTES) -> _dt.dat
     return floored + _dt.timedelta(minutes=minutes)
 
 
+def _wall_seconds_text(ts: Column | str) -> Column:
+    # the text form of a timestamp_ntz is its wall-clock value; date_format would go through the session zone
+    return F.substring(col_of(ts).cast("timestamp_ntz").cast("string"), 1, 19)
+
+
 def slot_text(ts: Column | str) -> Column:
-    return F.date_format(col_of(ts), SLOT_TEXT_FORMAT)
+    """``yyyy-MM-dd HH:mm:ss`` of a wall-clock time (fraction dropped)."""
+    return _wall_seconds_text(ts)
 
 
 def fetch_text(ts: Column | str) -> Column:
-    return F.date_format(col_of(ts), FETCH_TEXT_FORMAT)
+    """``yyyy-MM-ddTHH:mm:ss`` of a wall-clock time (fraction dropped)."""
+    return F.regexp_replace(_wall_seconds_text(ts), " ", "T")
 
 
 def source_time_text(ts: Column | str) -> Column:
-    """Reading time as written into remarks: seconds, plus a fraction only when there is one."""
+    """Reading time as written into remarks: seconds, plus six fraction digits only when there is one."""
     t = col_of(ts)
-    full = F.date_format(t, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.when(F.endswith(full, F.lit(".000000")), F.date_format(t, SLOT_TEXT_FORMAT)).otherwise(full)
+    frac = F.pmod(epoch_micros(t), F.lit(1_000_000))
+    return F.when(frac == 0, _wall_seconds_text(t)).otherwise(
+        F.concat(_wall_seconds_text(t), F.lit("."), F.lpad(frac.cast("string"), 6, "0"))
+    )
+
+
+def compact_minute_path(ts: Column | str) -> Column:
+    """``yyyy/MMdd/HHmm`` of a wall-clock time, as used by report archive folders."""
+    s = _wall_seconds_text(ts)
+    return F.concat(
+        F.substring(s, 1, 4), F.lit("/"), F.substring(s, 6, 2), F.substring(s, 9, 2), F.lit("/"),
+        F.substring(s, 12, 2), F.substring(s, 15, 2),
+    )
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
@@ -122,11 +162,6 @@ def parse_slot_text(text: Column | str) -> Column:
     )
 
 
-def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a wall-clock time read as UTC."""
-    return micros_between(F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), ts)
-
-
 def epoch_micros_to_local_text(micros: Column | str, zone: str) -> Column:
     """Epoch microseconds to local ISO text (``yyyy-MM-ddTHH:mm:ss``) in ``zone``; fraction dropped."""
     seconds = (col_of(micros).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
@@ -134,7 +169,7 @@ def epoch_micros_to_local_text(micros: Column | str, zone: str) -> Column:
         F.lit(0), F.lit(0), F.lit(0), seconds
     )
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
-    return F.date_format(local, FETCH_TEXT_FORMAT)
+    return fetch_text(local)
 
 
 def run_index_from(ts: Column | str, first_run: _dt.datetime, step_minutes: int = SLOT_MINUTES) -> Column:

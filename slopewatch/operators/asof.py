@@ -26,8 +26,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slopewatch.functions.timefmt import bucket_id
 from slopewatch.operators.ranking import newest_key
 
+HOUR_MICROS = 3_600_000_000
+
 _KIND = "_asof_kind"
 _BUCKET = "_asof_bucket"
 _SORT_TS = "_asof_ts"
@@ -44,7 +47,7 @@ def asof_latest(
     payload: Sequence[str],
     ties_smallest: Sequence[str] = (),
     out: str = "match",
-    bucket_unit: str = "hour",
+    bucket_micros: int = HOUR_MICROS,
     restrict_to_probe_buckets: bool = False,
 ) -> DataFrame:
     """Return ``probes`` with a struct column ``out`` holding the matched data row's ``payload``.
@@ -63,14 +66,14 @@ def asof_latest(
 
     data_rows = data.select(
         *[F.col(k) for k in keys],
-        F.date_trunc(bucket_unit, F.col(data_ts)).alias(_BUCKET),
+        bucket_id(F.col(data_ts), bucket_micros).alias(_BUCKET),
         F.col(data_ts).alias(_SORT_TS),
         F.struct(*[F.col(c) for c in payload]).alias(_ROW),
         *[F.col(c).alias(f"_asof_tie{i}") for i, c in enumerate(tie_cols)],
     )
     probe_rows = probes.select(
         *[F.col(k) for k in keys],
-        F.date_trunc(bucket_unit, F.col(target)).alias(_BUCKET),
+        bucket_id(F.col(target), bucket_micros).alias(_BUCKET),
         F.col(target).alias(_SORT_TS),
         F.struct(*[F.col(c) for c in probe_cols]).alias(_PROBE),
     )

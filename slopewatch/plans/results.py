@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slopewatch.functions.packing import is_empty_value, parse_remark, remark_feed
-from slopewatch.functions.timefmt import SLOT_MINUTES, ntz_literal, whole_minutes_between
+from slopewatch.functions.timefmt import SLOT_MINUTES, epoch_micros, ntz_literal, whole_minutes_between
 from slopewatch.plans.feed_rows import DEFAULT_RUN_TIME, KEY, RESULT_COLUMNS, SLOT_KEY
 from slopewatch.sources.tables import read_table
 
@@ -20,7 +20,7 @@ UPDATE_COLUMNS = ["value", "fetched_at", "remark"]
 
 def on_grid(slot: F.Column) -> F.Column:
     """True when a slot lies on a ten-minute boundary with zero seconds."""
-    return (F.minute(slot) % SLOT_MINUTES == 0) & (slot == F.date_trunc("minute", slot))
+    return F.pmod(epoch_micros(slot), F.lit(SLOT_MINUTES * 60_000_000)) == 0
 
 
 def latest_per_sensor(results: DataFrame) -> DataFrame:
