@@ -14,64 +14,72 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopewatch.functions.timefmt import next_slot_py, ntz_literal
 from slopewatch.plans import gnss, logger, telemetry
-from slopewatch.plans.feed_rows import DEFAULT_RUN_TIME, RESULT_COLUMNS, SLOT_KEY
+from slopewatch.plans.feed_rows import DEFAULT_RUN_TIME, RESULT_COLUMNS
 from slopewatch.plans.results import upsert_compact, write_results
+from slopewatch.session import materialize, scratch_path
+from slopewatch.sources import logger_csv
 from slopewatch.sources.tables import read_table
 
 # Order in which the feeds apply their rows when they share a key: the last one's value wins.
 FEED_ORDER = ("gnss", "logger", "telemetry")
 
 
-def apply_upserts(existing: DataFrame, batch: DataFrame, order_col: str = "_order") -> DataFrame:
+def apply_upserts(existing: DataFrame, batch: DataFrame, slots: list[_dt.datetime], order_col: str = "_order") -> DataFrame:
     """The batch's keys as they stand after upserting ``batch`` (in ``order_col`` order) into ``existing``.
 
-    Stored rows of the batch's slots sort before the batch; per key the first
-    row supplies the attributes and the last row value, fetch time and remark.
+    ``slots`` are the slots the batch writes (one per run), so the stored rows
+    they can touch are found with a filter the Parquet scan applies, and the
+    batch plan is read once. Stored rows sort before the batch; per key the
+    first row supplies the attributes and the last row value, fetch time,
+    remark and ``source_ts``. A key is kept when its last row came from the
+    batch, which is exactly when the batch wrote it.
     """
-    stored = existing.join(batch.select("slot").distinct(), "slot", "left_semi").select(*RESULT_COLUMNS)
-    rows = stored.withColumn(order_col, F.lit(-1)).unionByName(batch.select(*RESULT_COLUMNS, order_col))
-    merged = upsert_compact(rows, [order_col]).select(*RESULT_COLUMNS)
-    keys = batch.select(*SLOT_KEY).distinct()
-    cond = None
-    for k in SLOT_KEY:
-        c = merged[k].eqNullSafe(keys[k])
-        cond = c if cond is None else cond & c
-    return merged.join(keys, cond, "left_semi")
-
-
-def merged_partitions(existing: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    stored = (
+        existing.where(F.col("slot").isin(*[ntz_literal(s) for s in slots]))
+        .select(*RESULT_COLUMNS)
+        .withColumn(order_col, F.lit(-1))
+        .withColumn("source_ts", F.lit(None).cast("timestamp_ntz"))
+    )
+    rows = stored.unionByName(batch.select(*RESULT_COLUMNS, order_col, "source_ts"))
+    merged = upsert_compact(rows, [order_col], carry=["source_ts", order_col])
+    return merged.where(F.col(order_col) >= 0).select(*RESULT_COLUMNS, "source_ts")
+
+
+def merged_partitions(existing: DataFrame, batch_rows: DataFrame, slots: list[_dt.datetime]) -> DataFrame:
     """All stored rows of the slot dates a batch touches, with the batch upserted into them."""
-    dates = batch_rows.select(F.to_date("slot").alias("_d")).distinct()
-    touched = existing.join(dates, F.to_date(existing["slot"]) == dates["_d"], "left_semi").select(*RESULT_COLUMNS)
+    days = sorted({s.date() for s in slots})
+    touched = existing.where(F.to_date("slot").isin(*[F.lit(d) for d in days])).select(*RESULT_COLUMNS)
     rows = touched.withColumn("_order", F.lit(-1)).unionByName(batch_rows.select(*RESULT_COLUMNS, "_order"))
     return upsert_compact(rows, ["_order"]).select(*RESULT_COLUMNS)
 
 
-def _with_source_ts(after: DataFrame, batch: DataFrame) -> DataFrame:
-    src = batch.select(*[F.col(k).alias(f"_{k}") for k in SLOT_KEY], "source_ts")
-    cond = None
-    for k in SLOT_KEY:
-        c = after[k].eqNullSafe(src[f"_{k}"])
-        cond = c if cond is None else cond & c
-    return after.join(src, cond, "left").select(*RESULT_COLUMNS, "source_ts")
+def _finish(spark: SparkSession, existing: DataFrame, batch: DataFrame, run_time: _dt.datetime,
+            results_out: str | None) -> DataFrame:
+    """Upsert one run's batch; when writing, land the batch once so it is computed a single time."""
+    slots = [next_slot_py(run_time)]
+    if results_out:
+        staged = scratch_path(spark, "feed-batch")
+        batch.write.mode("overwrite").parquet(staged)
+        batch = spark.read.parquet(staged)
+        write_results(merged_partitions(existing, batch, slots), results_out)
+    return apply_upserts(existing, batch, slots)
 
 
 def gnss_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME, results_out: str | None = None) -> DataFrame:
     """GNSS positions to one packed row per enabled GNSS sensor, upserted into results."""
     batch = gnss.results_rows(read_table(spark, root, "sensor_config"), read_table(spark, root, "gnss_positions"), run_time)
     batch = batch.withColumn("_order", F.lit(0))
-    existing = read_table(spark, root, "results")
-    if results_out:
-        write_results(merged_partitions(existing, batch), results_out)
-    return _with_source_ts(apply_upserts(existing, batch), batch)
+    return _finish(spark, read_table(spark, root, "results"), batch, run_time, results_out)
 
 
 def _logger_inputs(spark: SparkSession, root: str):
     files = read_table(spark, root, "logger_files")
     manifest = read_table(spark, root, "logger_manifest")
     stored = read_table(spark, root, "logger_readings")
-    accepted = logger.new_readings(files, manifest, stored)
+    # the accepted rows feed both the readings append and the result measures
+    accepted = materialize(logger.new_readings(files, manifest, stored), "logger-accepted")
     return stored, accepted
 
 
@@ -84,16 +92,11 @@ def logger_job(
     if readings_out:
         logger.append_readings(accepted, readings_out)
     if quarantine_out:
-        from slopewatch.sources import logger_csv
-
         parsed = logger_csv.parsed_lines(read_table(spark, root, "logger_files"), read_table(spark, root, "logger_manifest"))
         logger_csv.bad_lines(parsed).write.mode("append").parquet(quarantine_out)
     readings = logger.stored_after_ingest(stored, accepted)
     batch = logger.results_rows(read_table(spark, root, "sensor_config"), readings, run_time).withColumn("_order", F.lit(1))
-    existing = read_table(spark, root, "results")
-    if results_out:
-        write_results(merged_partitions(existing, batch), results_out)
-    return _with_source_ts(apply_upserts(existing, batch), batch)
+    return _finish(spark, read_table(spark, root, "results"), batch, run_time, results_out)
 
 
 def telemetry_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME, results_out: str | None = None) -> DataFrame:
@@ -104,16 +107,17 @@ def telemetry_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAU
         read_table(spark, root, "telemetry_history"),
         run_time,
     ).withColumn("_order", F.lit(2))
-    existing = read_table(spark, root, "results")
-    if results_out:
-        write_results(merged_partitions(existing, batch), results_out)
-    return _with_source_ts(apply_upserts(existing, batch), batch)
+    return _finish(spark, read_table(spark, root, "results"), batch, run_time, results_out)
 
 
-def all_feeds_batch(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """One run of the three feeds as one batch, ordered GNSS, logger, telemetry."""
+def all_feeds_batch(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME,
+                    logger_inputs: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """One run of the three feeds as one batch, ordered GNSS, logger, telemetry.
+
+    ``logger_inputs`` is (stored readings, accepted rows) when ingest already ran.
+    """
     config = read_table(spark, root, "sensor_config")
-    stored, accepted = _logger_inputs(spark, root)
+    stored, accepted = logger_inputs or _logger_inputs(spark, root)
     g = gnss.results_rows(config, read_table(spark, root, "gnss_positions"), run_time).withColumn("_order", F.lit(0))
     lg = logger.results_rows(config, logger.stored_after_ingest(stored, accepted), run_time).withColumn("_order", F.lit(1))
     t = telemetry.results_rows(
@@ -127,11 +131,9 @@ def all_feeds_run(
     readings_out: str | None = None, results_out: str | None = None,
 ) -> DataFrame:
     """One ten-minute run of all three feeds; keys written by several feeds take the last feed's value."""
-    batch = all_feeds_batch(spark, root, run_time)
-    existing = read_table(spark, root, "results")
+    inputs = _logger_inputs(spark, root)
     if readings_out:
-        _, accepted = _logger_inputs(spark, root)
-        logger.append_readings(accepted, readings_out)
-    if results_out:
-        write_results(merged_partitions(existing, batch), results_out)
-    return apply_upserts(existing, batch)
+        logger.append_readings(inputs[1], readings_out)
+    batch = all_feeds_batch(spark, root, run_time, inputs)
+    out = _finish(spark, read_table(spark, root, "results"), batch, run_time, results_out)
+    return out.select(*RESULT_COLUMNS)

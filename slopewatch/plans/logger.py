@@ -21,6 +21,7 @@ from slopewatch.functions.timefmt import fetch_text, hours_ago
 from slopewatch.operators.ranking import pick_first_by
 from slopewatch.operators.replay import DEFAULT_FIRST_RUN, DEFAULT_RUNS, carry_forward
 from slopewatch.plans import feed_rows
+from slopewatch.session import materialize
 from slopewatch.sources import logger_csv
 from slopewatch.sources.tables import read_table
 
@@ -37,9 +38,8 @@ def csv_parse(files: DataFrame, manifest: DataFrame) -> DataFrame:
     return logger_csv.good_rows(logger_csv.parsed_lines(files, manifest))
 
 
-def new_readings(files: DataFrame, manifest: DataFrame, stored: DataFrame) -> DataFrame:
-    """Parsed rows that ingest appends: newer than their device's mark at their landing."""
-    good = csv_parse(files, manifest)
+def accepted_rows(good: DataFrame, stored: DataFrame) -> DataFrame:
+    """Good parsed rows newer than their device's mark at their landing (see the module notes)."""
     per_landing = good.groupBy("device_id", "file_name", "fetched_at").agg(F.max("ts").alias("_landing_max"))
     earlier = (
         Window.partitionBy("device_id")
@@ -61,6 +61,16 @@ def new_readings(files: DataFrame, manifest: DataFrame, stored: DataFrame) -> Da
     )
 
 
+def new_readings(files: DataFrame, manifest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Parsed rows that ingest appends: newer than their device's mark at their landing.
+
+    The bodies are parsed once and landed as a table, since the marks and the
+    final filter both read the parsed rows.
+    """
+    good = materialize(csv_parse(files, manifest), "logger-parsed")
+    return accepted_rows(good, stored)
+
+
 def append_readings(accepted: DataFrame, readings_path: str) -> None:
     """Append accepted rows to the readings store; stored rows are never rewritten."""
     accepted.select(*READING_COLUMNS).write.mode("append").parquet(readings_path)
@@ -229,7 +239,7 @@ def file_inventory(files: DataFrame, manifest: DataFrame, stored: DataFrame) ->
         .groupBy("file_name", "fetched_at")
         .agg(F.count(F.lit(1)).alias("blank"))
     )
-    parsed = logger_csv.parsed_lines(files, manifest)
+    parsed = materialize(logger_csv.parsed_lines(files, manifest), "logger-lines")
     per_line = parsed.groupBy("file_name", "fetched_at").agg(
         F.count_if(F.col("ts").isNull()).alias("bad"),
         F.count_if(F.col("ts").isNotNull() & (F.col("line_no") != F.col("winner_line_no"))).alias("duplicate"),
@@ -238,7 +248,7 @@ def file_inventory(files: DataFrame, manifest: DataFrame, stored: DataFrame) ->
         F.max(F.when(F.col("ts").isNotNull(), F.col("ts"))).alias("last_ts"),
     )
     accepted = (
-        new_readings(files, manifest, stored)
+        accepted_rows(logger_csv.good_rows(parsed), stored)
         .groupBy("file_name", "fetched_at")
         .agg(F.count(F.lit(1)).alias("accepted"))
         .withColumnRenamed("fetched_at", "_fetched_text")

@@ -53,16 +53,18 @@ def _order_parts(cols: list[str]) -> list[F.Column]:
     return parts
 
 
-def upsert_compact(rows: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
+def upsert_compact(rows: DataFrame, order_cols: list[str] | None = None, carry: list[str] | None = None) -> DataFrame:
     """Apply rows as upserts in order: per key, first row's attributes, last row's value, fetch time, remark.
 
     Keys compare NULL equal to NULL. The default order is fetch time text, then
     value, then remark (binary, NULL first). Both picks are partial aggregates.
+    ``carry`` names extra columns taken from the last row, appended after ``versions``.
     """
+    carry = list(carry or [])
     order = F.struct(*_order_parts(order_cols or ["fetched_at", "value", "remark"]))
     agg = rows.groupBy(*SLOT_KEY).agg(
         F.min_by(F.struct(*ATTRIBUTE_COLUMNS), order).alias("_first"),
-        F.max_by(F.struct(*UPDATE_COLUMNS), order).alias("_last"),
+        F.max_by(F.struct(*UPDATE_COLUMNS, *carry), order).alias("_last"),
         F.count(F.lit(1)).alias("versions"),
     )
     return agg.select(
@@ -74,6 +76,7 @@ def upsert_compact(rows: DataFrame, order_cols: list[str] | None = None) -> Data
         F.col("_last.remark").alias("remark"),
         F.col("_first.cgi_data").alias("cgi_data"),
         "versions",
+        *[F.col(f"_last.{c}").alias(c) for c in carry],
     )
 
 
@@ -107,14 +110,6 @@ def write_results(merged: DataFrame, path: str) -> None:
     )
 
 
-def upsert_batch(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch's rows as they stand after an upsert into ``existing`` (attributes kept on a match)."""
-    slots = batch.select("slot").distinct()
-    touched = existing.join(slots, "slot", "left_semi")
-    merged = merge_into(touched, batch)
-    return merged.join(batch.select(*SLOT_KEY), [merged[c].eqNullSafe(batch[c]) for c in SLOT_KEY], "left_semi")
-
-
 def daily_counts(results: DataFrame) -> DataFrame:
     """Per sensor and day: rows, distinct slots, empty values, off-grid slots and repeated keys."""
     per_slot = (

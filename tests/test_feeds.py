@@ -89,12 +89,16 @@ RESULT_SCHEMA = ("site_id string, station_id string, sensor_id string, sensor_ty
 
 def test_upsert_changes_only_value_time_and_remark(spark):
     existing = spark.createDataFrame([_result_row("1 2 3", "ExtensoMeter", "2024-01-02T00:03:00", -1)], RESULT_SCHEMA).drop("_order")
-    batch = spark.createDataFrame([_result_row("4 5 6", "Other", "2024-01-02T00:04:00", 0)], RESULT_SCHEMA)
-    after = apply_upserts(existing, batch).collect()
+    batch = spark.createDataFrame([_result_row("4 5 6", "Other", "2024-01-02T00:04:00", 0)], RESULT_SCHEMA).withColumn(
+        "source_ts", F.lit(T(2024, 1, 2, 0, 2))
+    )
+    slots = [T(2024, 1, 2, 0, 10)]
+    after = apply_upserts(existing, batch, slots).collect()
     assert len(after) == 1
     row = after[0]
     assert (row.value, row.fetched_at, row.remark, row.sensor_type) == ("4 5 6", "2024-01-02T00:04:00", "[FTP]r4 5 6", "ExtensoMeter")
-    twice = apply_upserts(existing.unionByName(batch.drop("_order")), batch).collect()
+    assert row.source_ts == T(2024, 1, 2, 0, 2)
+    twice = apply_upserts(existing.unionByName(batch.drop("_order", "source_ts")), batch, slots).collect()
     assert len(twice) == 1 and twice[0].value == "4 5 6"
 
 
