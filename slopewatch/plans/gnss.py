@@ -218,42 +218,69 @@ def packed_value(summary_present, lookback_present) -> F.Column:
     )
 
 
+# Directions whose extreme points seed the spread search: the three axes, six face
+# diagonals and four body diagonals of a cube (unnormalised; only the order matters).
+SPREAD_DIRECTIONS = (
+    (1, 0, 0), (0, 1, 0), (0, 0, 1),
+    (1, 1, 0), (1, -1, 0), (1, 0, 1), (1, 0, -1), (0, 1, 1), (0, 1, -1),
+    (1, 1, 1), (1, 1, -1), (1, -1, 1), (-1, 1, 1),
+)
+
+
+def _dist(a: F.Column, b: F.Column) -> F.Column:
+    return F.sqrt((a[0] - b[0]) * (a[0] - b[0]) + (a[1] - b[1]) * (a[1] - b[1]) + (a[2] - b[2]) * (a[2] - b[2]))
+
+
+def largest_spread(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: the largest distance between two of its points (columns e, n, h), exactly.
+
+    A partial aggregate finds each group's bounding box and its extreme points
+    along fixed directions; the largest distance among those few points is a
+    lower bound L. A point can only be the end of a longer pair if its farthest
+    bounding-box corner lies further than L, so only such points are paired,
+    through an equi-join on the keys. The answer is exact; for points that are
+    not spread evenly over a sphere almost all points are pruned.
+    """
+    pt = F.array(*[F.col(c) for c in COORDS])
+    extremes = []
+    for i, (a, b, c) in enumerate(SPREAD_DIRECTIONS):
+        proj = F.col("e") * a + F.col("n") * b + F.col("h") * c
+        extremes += [F.max_by(pt, proj).alias(f"_hi{i}"), F.min_by(pt, proj).alias(f"_lo{i}")]
+    bounds = [F.min(c).alias(f"_min_{c}") for c in COORDS] + [F.max(c).alias(f"_max_{c}") for c in COORDS]
+    stats = points.groupBy(*keys).agg(*bounds, *extremes)
+    seeds = F.array(*[F.col(f"_{side}{i}") for i in range(len(SPREAD_DIRECTIONS)) for side in ("hi", "lo")])
+    lower = F.array_max(F.transform(seeds, lambda a: F.array_max(F.transform(seeds, lambda b: _dist(a, b)))))
+    stats = stats.select(*keys, *[f"_min_{c}" for c in COORDS], *[f"_max_{c}" for c in COORDS], lower.alias("_lower"))
+
+    def far(c: str) -> F.Column:
+        return F.greatest(F.abs(F.col(c) - F.col(f"_min_{c}")), F.abs(F.col(c) - F.col(f"_max_{c}")))
+
+    corner = F.sqrt(far("e") * far("e") + far("n") * far("n") + far("h") * far("h"))
+    # keep a point whose bound reaches L (not only exceeds it), so rounding can never prune the true pair
+    survivors = points.join(stats, keys).where(corner >= F.col("_lower") * (1 - 1e-12)).select(*keys, pt.alias("_p"))
+    pairs = survivors.alias("a").join(survivors.alias("b"), keys).select(
+        *keys, _dist(F.col("a._p"), F.col("b._p")).alias("_d")
+    )
+    paired = pairs.groupBy(*keys).agg(F.max("_d").alias("_paired"))
+    return stats.join(paired, keys, "left").select(
+        *keys, F.greatest(F.col("_lower"), F.coalesce(F.col("_paired"), F.lit(0.0))).alias("spread")
+    )
+
+
 def conflicting_epochs(positions: DataFrame) -> DataFrame:
     """Device times reported more than once, with copies, variants and their largest 3D spread."""
     pos = positions_of(positions)
-    per_key = pos.groupBy("device_id", "ts").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*COORDS)).alias("_variants_nonnull_struct"),
-    )
+    per_key = pos.groupBy("device_id", "ts").agg(F.count(F.lit(1)).alias("copies"))
     repeated = per_key.where(F.col("copies") > 1)
-    # distinct triples of the repeated keys; a key has only a handful, so pairing them is cheap
+    # distinct triples of the repeated keys (exact repeats collapse map-side)
     triples = pos.join(repeated.select("device_id", "ts"), ["device_id", "ts"], "left_semi").distinct()
     variants = triples.groupBy("device_id", "ts").agg(F.count(F.lit(1)).alias("variants"))
     full = triples.where(F.col("e").isNotNull() & F.col("n").isNotNull() & F.col("h").isNotNull())
-    spread = full.groupBy("device_id", "ts").agg(
-        F.collect_list(F.array(*COORDS)).alias("_pts")
-    )
-    max_dist = F.aggregate(
-        F.transform(
-            F.col("_pts"),
-            lambda a: F.aggregate(
-                F.transform(
-                    F.col("_pts"),
-                    lambda b: F.sqrt(
-                        (a[0] - b[0]) * (a[0] - b[0]) + (a[1] - b[1]) * (a[1] - b[1]) + (a[2] - b[2]) * (a[2] - b[2])
-                    ),
-                ),
-                F.lit(0.0),
-                lambda acc, x: F.greatest(acc, x),
-            ),
-        ),
-        F.lit(0.0),
-        lambda acc, x: F.greatest(acc, x),
+    spread = largest_spread(full, ["device_id", "ts"]).select(
+        "device_id", "ts", F.round(F.col("spread") * 1000.0, 3).alias("spread_mm")
     )
-    spread = spread.select("device_id", "ts", F.round(max_dist * 1000.0, 3).alias("spread_mm"))
     return (
-        repeated.drop("_variants_nonnull_struct")
-        .join(variants, ["device_id", "ts"])
+        repeated.join(variants, ["device_id", "ts"])
         .join(spread, ["device_id", "ts"], "left")
         .select("device_id", "ts", "copies", "variants", F.coalesce("spread_mm", F.lit(0.0)).alias("spread_mm"))
     )

@@ -146,3 +146,31 @@ def test_gnss_value_rules(spark):
     rows += [("g2", T(2025, 3, 2, 12), 1.0, 1.0, 1.0)]
     out = {r.sensor_id: r.value for r in gnss.results_rows(config, spark.createDataFrame(rows, POS_SCHEMA), T(2025, 3, 2, 12, 3)).collect()}
     assert out == {"G1": "", "G2": None, "G3": None}
+
+
+def test_largest_spread_equals_brute_force(spark):
+    import itertools
+    import math
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    # random clouds of several sizes, a one-point group and exact repeats
+    for g in range(6):
+        for _ in range(rnd.choice([2, 3, 5, 40])):
+            rows.append((f"g{g}", rnd.uniform(-1, 1), rnd.uniform(-1, 1), rnd.uniform(-1, 1)))
+    rows.append(("single", 1.0, 2.0, 3.0))
+    rows += [("repeat", 0.5, 0.5, 0.5)] * 3 + [("repeat", 0.5, 0.5, 0.6)]
+    # points on a sphere, where the bound prunes least
+    for k in range(60):
+        theta, phi = rnd.uniform(0, 2 * math.pi), math.acos(rnd.uniform(-1, 1))
+        rows.append(("sphere", math.sin(phi) * math.cos(theta), math.sin(phi) * math.sin(theta), math.cos(phi)))
+    df = spark.createDataFrame(rows, "k string, e double, n double, h double")
+    got = {r.k: r.spread for r in gnss.largest_spread(df, ["k"]).collect()}
+    expected = {}
+    for key, pts in itertools.groupby(sorted(rows), key=lambda r: r[0]):
+        pts = [p[1:] for p in pts]
+        expected[key] = max(math.dist(a, b) for a in pts for b in pts)
+    assert got.keys() == expected.keys()
+    for key in expected:
+        assert math.isclose(got[key], expected[key], rel_tol=1e-12, abs_tol=1e-15), key
