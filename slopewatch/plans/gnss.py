@@ -17,10 +17,11 @@ from slopewatch.functions.geometry import azimuth_deg, displacement_mm
 from slopewatch.functions.packing import FEED_GNSS, fmt3, pack_fields
 from slopewatch.functions.timefmt import hours_ago
 from slopewatch.operators.asof import asof_latest
-from slopewatch.operators.ranking import pick_newest, pick_oldest
+from slopewatch.operators.ranking import newest_key, oldest_key, pick_newest, pick_oldest
 from slopewatch.operators.replay import DEFAULT_FIRST_RUN, DEFAULT_RUNS, carry_forward
 from slopewatch.operators.trimmed import trimmed_means
 from slopewatch.plans import feed_rows
+from slopewatch.session import materialize
 from slopewatch.sources.tables import read_table
 
 # Equal times are broken by the smallest easting, then northing, then height (NULLs last).
@@ -168,31 +169,74 @@ SUMMARY_COLUMNS = [
 
 
 def latest_summary(positions: DataFrame, trim: int = TRIM) -> DataFrame:
-    """Per device: newest position, 24-hour movement, total distance and previous-day means."""
-    pos = positions_of(positions)
-    newest = pick_newest(pos, ["device_id"], "ts", TIES, ["ts", *COORDS])
-    moved = add_movement(with_lookback(newest, pos, few_probes=True))
-    with_total = _with_total(moved, pos)
-    # only the previous data day of each device's newest date needs a trimmed mean
-    days = daily_counts(pos).select("device_id", "day")
-    daily_day = (
-        days.join(newest.select("device_id", F.to_date("ts").alias("_nd")), "device_id")
-        .where(F.col("day") < F.col("_nd"))
-        .groupBy("device_id")
-        .agg(F.max("day").alias("daily_day"))
+    """Per device: newest position, 24-hour movement, total distance and previous-day means.
+
+    The positions are read twice, whatever their size:
+
+    1. One partial aggregate to a (device, day) table holding each day's newest
+       and oldest row. The newest and first positions, the previous data day
+       and the lookback's candidate from earlier days all come from that small
+       table, and are landed as one row per device.
+    2. One filtered read of only the two (device, day) pairs each device still
+       needs: the lookback's target day and the previous data day. The in-day
+       lookback and the trimmed means are taken from that landed subset.
+    """
+    pos = positions_of(positions).withColumn("day", F.to_date("ts"))
+    row = F.struct("ts", *COORDS)
+    days = materialize(
+        pos.groupBy("device_id", "day").agg(
+            F.max_by(row, newest_key("ts", TIES)).alias("last"),
+            F.min_by(row, oldest_key("ts", TIES)).alias("first"),
+        ),
+        "gnss-summary-daily",
+    )
+    ends = days.groupBy("device_id").agg(
+        F.max_by("last", newest_key("last.ts", [f"last.{c}" for c in TIES])).alias("newest"),
+        F.min_by("first", oldest_key("first.ts", [f"first.{c}" for c in TIES])).alias("first"),
+    )
+    newest = ends.select(
+        "device_id", "newest.*", "first", hours_ago(F.col("newest.ts"), LOOKBACK_HOURS).alias("_target")
+    ).withColumn("_target_day", F.to_date("_target"))
+    # per device: the latest data day before the newest's date, and the newest row of the
+    # latest data day before the lookback's target day
+    before = days.join(newest.select("device_id", "ts", "_target_day"), "device_id")
+    earlier = F.col("day") < F.col("_target_day")
+    marks = before.groupBy("device_id").agg(
+        F.max(F.when(F.col("day") < F.to_date("ts"), F.col("day"))).alias("daily_day"),
+        F.max_by(F.when(earlier, F.col("last")), F.when(earlier, F.col("day"))).alias("_lb_earlier"),
     )
-    needed = pos.withColumn("day", F.to_date("ts")).join(
-        daily_day.withColumnRenamed("daily_day", "day"), ["device_id", "day"], "left_semi"
+    plan = materialize(newest.join(marks, "device_id", "left"), "gnss-summary-devices")
+    needed = (
+        plan.select("device_id", F.col("_target_day").alias("day"))
+        .unionByName(plan.select("device_id", F.col("daily_day").alias("day")).where(F.col("day").isNotNull()))
+        .distinct()
     )
-    means = trimmed_means(needed, ["device_id", "day"], COORDS, trim).select(
+    subset = materialize(pos.join(needed, ["device_id", "day"], "left_semi"), "gnss-summary-days")
+
+    in_day = (
+        subset.join(plan.select("device_id", "_target", "_target_day"), "device_id")
+        .where((F.col("day") == F.col("_target_day")) & (F.col("ts") <= F.col("_target")))
+        .groupBy("device_id")
+        .agg(F.max_by(row, newest_key("ts", TIES)).alias("_lb_in_day"))
+    )
+    daily_rows = subset.join(plan.select("device_id", F.col("daily_day").alias("day")), ["device_id", "day"], "left_semi")
+    means = trimmed_means(daily_rows, ["device_id", "day"], COORDS, trim).select(
         "device_id",
         F.col("day").alias("daily_day"),
         F.col("mean_e").alias("daily_e"),
         F.col("mean_n").alias("daily_n"),
         F.col("mean_h").alias("daily_h"),
     )
-    out = with_total.join(daily_day, "device_id", "left").join(means, ["device_id", "daily_day"], "left")
-    return out.select(*SUMMARY_COLUMNS)
+    total = displacement_mm(
+        F.col("e") - F.col("first.e"), F.col("n") - F.col("first.n"), F.col("h") - F.col("first.h")
+    )
+    out = (
+        plan.join(in_day, "device_id", "left")
+        .withColumn("lb", F.coalesce("_lb_in_day", "_lb_earlier"))
+        .withColumn("total", total)
+        .join(means, ["device_id", "daily_day"], "left")
+    )
+    return add_movement(out).select(*SUMMARY_COLUMNS)
 
 
 def row_summaries(positions: DataFrame, trim: int = TRIM) -> DataFrame:
