@@ -18,7 +18,7 @@ from slopewatch.functions.packing import FEED_GNSS, fmt3, pack_fields
 from slopewatch.functions.timefmt import hours_ago
 from slopewatch.operators.asof import asof_latest
 from slopewatch.operators.ranking import newest_key, oldest_key, pick_newest, pick_oldest
-from slopewatch.operators.replay import DEFAULT_FIRST_RUN, DEFAULT_RUNS, carry_forward
+from slopewatch.operators.replay import DEFAULT_FIRST_RUN, DEFAULT_RUNS, carry_forward, newest_per_run
 from slopewatch.operators.trimmed import trimmed_means
 from slopewatch.plans import feed_rows
 from slopewatch.session import materialize
@@ -239,10 +239,11 @@ def latest_summary(positions: DataFrame, trim: int = TRIM) -> DataFrame:
     return add_movement(out).select(*SUMMARY_COLUMNS)
 
 
-def row_summaries(positions: DataFrame, trim: int = TRIM) -> DataFrame:
-    """The summary measures for every distinct position, as if it were the device's newest."""
+def row_summaries(positions: DataFrame, trim: int = TRIM, rows: DataFrame | None = None) -> DataFrame:
+    """The summary measures of each position in ``rows`` (default: every distinct one), as if it were the newest."""
     pos = positions_of(positions)
-    rows = add_movement(with_lookback(distinct_positions(pos), pos))
+    probes = distinct_positions(pos) if rows is None else rows.select("device_id", "ts", *COORDS)
+    rows = add_movement(with_lookback(probes, pos))
     rows = _with_total(rows, pos)
     rows = _with_daily(rows, previous_data_day(pos), daily_trimmed_mean(pos, trim))
     return rows.select(*SUMMARY_COLUMNS)
@@ -331,8 +332,14 @@ def conflicting_epochs(positions: DataFrame) -> DataFrame:
 
 
 def replay_slots(positions: DataFrame, first_run: _dt.datetime = DEFAULT_FIRST_RUN, runs: int = DEFAULT_RUNS) -> DataFrame:
-    """For every run of the span, each device's newest position at that run and its 24-hour movement."""
-    history = movement_history(positions)
+    """For every run of the span, each device's newest position at that run and its 24-hour movement.
+
+    Positions are first reduced to the newest per (device, run), the only rows a
+    run can carry, so the lookback is computed for at most devices x runs rows.
+    """
+    pos = positions_of(positions)
+    survivors = newest_per_run(pos, ["device_id"], "ts", TIES, first_run, runs).drop("run_k")
+    history = add_movement(with_lookback(survivors, pos))
     carried = carry_forward(history, ["device_id"], "ts", TIES, first_run, runs)
     return carried.select(
         "device_id", "slot", F.col("ts").alias("source_ts"), "lookback_ts", "d_e", "d_n", "d_h", "disp3d", "azimuth"
@@ -357,8 +364,13 @@ def results_replay(
     config: DataFrame, positions: DataFrame, first_run: _dt.datetime = DEFAULT_FIRST_RUN, runs: int = DEFAULT_RUNS,
     trim: int = TRIM,
 ) -> DataFrame:
-    """The GNSS feed's result rows for every run of the span, as if positions arrived on time."""
-    summaries = row_summaries(positions, trim)
+    """The GNSS feed's result rows for every run of the span, as if positions arrived on time.
+
+    Measures are computed only for each device's newest position per run.
+    """
+    pos = positions_of(positions)
+    survivors = newest_per_run(pos, ["device_id"], "ts", TIES, first_run, runs).drop("run_k")
+    summaries = row_summaries(pos, trim, survivors)
     carried = carry_forward(summaries, ["device_id"], "ts", TIES, first_run, runs).withColumn(
         "_present", F.lit(True)
     )

@@ -17,7 +17,7 @@ from slopewatch.functions.packing import FEED_TELEMETRY, num_text, pack_fields
 from slopewatch.functions.timefmt import epoch_micros_to_local_text, hours_ago, ntz_literal, whole_minutes_between
 from slopewatch.operators.asof import asof_latest
 from slopewatch.operators.ranking import pick_first_by
-from slopewatch.operators.replay import DEFAULT_FIRST_RUN, DEFAULT_RUNS, carry_forward
+from slopewatch.operators.replay import DEFAULT_FIRST_RUN, DEFAULT_RUNS, carry_forward, newest_per_run
 from slopewatch.plans import feed_rows
 from slopewatch.sources.tables import read_table
 
@@ -172,10 +172,13 @@ def duplicate_channels(current: DataFrame) -> DataFrame:
     )
 
 
-def change_history(history: DataFrame) -> DataFrame:
-    """Every distinct history row with the as-of row 24 hours older and the change of ch1 and ch3."""
+def change_history(history: DataFrame, probes: DataFrame | None = None) -> DataFrame:
+    """Each distinct history row (or each row of ``probes``) with the as-of row 24 hours older
+    and the change of ch1 and ch3."""
     rows = history.select("device_id", "ts", "ch1", "ch3").distinct()
-    probes = rows.withColumn("_target", hours_ago("ts", LOOKBACK_HOURS))
+    probes = (rows if probes is None else probes.select("device_id", "ts", "ch1", "ch3")).withColumn(
+        "_target", hours_ago("ts", LOOKBACK_HOURS)
+    )
     looked = asof_latest(
         probes, rows, ["device_id"], "_target", "ts", payload=["ts", "ch1", "ch3"],
         ties_smallest=["ch1", "ch3"], out="prev",
@@ -189,8 +192,14 @@ def change_history(history: DataFrame) -> DataFrame:
 
 
 def replay_slots(history: DataFrame, first_run: _dt.datetime = DEFAULT_FIRST_RUN, runs: int = DEFAULT_RUNS) -> DataFrame:
-    """For every run, each device's newest history row at that run and its as-of change."""
-    carried = carry_forward(change_history(history), ["device_id"], "ts", ("ch1", "ch3"), first_run, runs)
+    """For every run, each device's newest history row at that run and its as-of change.
+
+    History is first reduced to the newest row per (device, run), the only rows
+    a run can carry, so the as-of lookup runs for at most devices x runs rows.
+    """
+    rows = history.select("device_id", "ts", "ch1", "ch3").distinct()
+    survivors = newest_per_run(rows, ["device_id"], "ts", ("ch1", "ch3"), first_run, runs).drop("run_k")
+    carried = carry_forward(change_history(history, survivors), ["device_id"], "ts", ("ch1", "ch3"), first_run, runs)
     return carried.select("device_id", "slot", F.col("ts").alias("source_ts"), "ch1", "ch3", "prev_ts", "d1", "d3")
 
 
