@@ -9,6 +9,7 @@ holding a large share of the rows does not land in one task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -168,28 +169,37 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def latest_summary(positions: DataFrame, trim: int = TRIM) -> DataFrame:
-    """Per device: newest position, 24-hour movement, total distance and previous-day means.
-
-    The positions are read twice, whatever their size:
+def daily_extremes(positions: DataFrame) -> DataFrame:
+    """Per (device, day): the day's newest and oldest position (structs ts, e, n, h).
 
-    1. One partial aggregate to a (device, day) table holding each day's newest
-       and oldest row. The newest and first positions, the previous data day
-       and the lookback's candidate from earlier days all come from that small
-       table, and are landed as one row per device.
-    2. One filtered read of only the two (device, day) pairs each device still
-       needs: the lookback's target day and the previous data day. The in-day
-       lookback and the trimmed means are taken from that landed subset.
+    A partial aggregate, so a hot device-day is combined map-side. Two such
+    tables over disjoint rows combine with ``merge_daily_extremes``.
     """
     pos = positions_of(positions).withColumn("day", F.to_date("ts"))
     row = F.struct("ts", *COORDS)
-    days = materialize(
-        pos.groupBy("device_id", "day").agg(
-            F.max_by(row, newest_key("ts", TIES)).alias("last"),
-            F.min_by(row, oldest_key("ts", TIES)).alias("first"),
-        ),
-        "gnss-summary-daily",
+    return pos.groupBy("device_id", "day").agg(
+        F.max_by(row, newest_key("ts", TIES)).alias("last"),
+        F.min_by(row, oldest_key("ts", TIES)).alias("first"),
     )
+
+
+def merge_daily_extremes(days: DataFrame) -> DataFrame:
+    """Combine several daily-extremes tables (already unioned) into one row per (device, day)."""
+    return days.groupBy("device_id", "day").agg(
+        F.max_by("last", newest_key("last.ts", [f"last.{c}" for c in TIES])).alias("last"),
+        F.min_by("first", oldest_key("first.ts", [f"first.{c}" for c in TIES])).alias("first"),
+    )
+
+
+def summary_from_days(
+    days: DataFrame, read_days: Callable[[DataFrame], DataFrame], trim: int = TRIM
+) -> DataFrame:
+    """The latest summary from a daily-extremes table and a reader of whole device-days.
+
+    ``read_days(needed)`` returns the positions (device_id, ts, e, n, h, day) of
+    the (device_id, day) pairs in ``needed``. Each device needs at most two
+    days: the lookback's target day and the previous data day.
+    """
     ends = days.groupBy("device_id").agg(
         F.max_by("last", newest_key("last.ts", [f"last.{c}" for c in TIES])).alias("newest"),
         F.min_by("first", oldest_key("first.ts", [f"first.{c}" for c in TIES])).alias("first"),
@@ -211,8 +221,11 @@ def latest_summary(positions: DataFrame, trim: int = TRIM) -> DataFrame:
         .unionByName(plan.select("device_id", F.col("daily_day").alias("day")).where(F.col("day").isNotNull()))
         .distinct()
     )
-    subset = materialize(pos.join(needed, ["device_id", "day"], "left_semi"), "gnss-summary-days")
-
+    subset = materialize(
+        read_days(needed).select("device_id", "ts", *COORDS, "day").join(needed, ["device_id", "day"], "left_semi"),
+        "gnss-summary-days",
+    )
+    row = F.struct("ts", *COORDS)
     in_day = (
         subset.join(plan.select("device_id", "_target", "_target_day"), "device_id")
         .where((F.col("day") == F.col("_target_day")) & (F.col("ts") <= F.col("_target")))
@@ -239,6 +252,18 @@ def latest_summary(positions: DataFrame, trim: int = TRIM) -> DataFrame:
     return add_movement(out).select(*SUMMARY_COLUMNS)
 
 
+def latest_summary(positions: DataFrame, trim: int = TRIM) -> DataFrame:
+    """Per device: newest position, 24-hour movement, total distance and previous-day means.
+
+    The positions are read twice, whatever their size: once for the daily
+    extremes (landed, one row per device-day), and once filtered to the two
+    device-days each device still needs (see ``summary_from_days``).
+    """
+    pos = positions_of(positions).withColumn("day", F.to_date("ts"))
+    days = materialize(daily_extremes(pos), "gnss-summary-daily")
+    return summary_from_days(days, lambda needed: pos.join(needed, ["device_id", "day"], "left_semi"), trim)
+
+
 def row_summaries(positions: DataFrame, trim: int = TRIM, rows: DataFrame | None = None) -> DataFrame:
     """The summary measures of each position in ``rows`` (default: every distinct one), as if it were the newest."""
     pos = positions_of(positions)

@@ -1,13 +1,23 @@
 """GNSS latest summary maintained over positions arriving as a stream.
 
-Each micro-batch is appended to a positions store in a folder named by its
-batch id, so a retried batch overwrites its own output instead of adding it
-twice. Then the summaries of the devices the batch touched are recomputed from
-the whole store and written as a new summary version; untouched devices carry
-over. Late rows older than a device's newest still reach the lookback, the
-first position and the daily means, because every recompute reads the full
-history of the touched devices. The checkpoint records which input files each
-batch consumed, so a restart resumes without loss.
+State lives in tables under one folder, not in the streaming state store:
+
+- ``positions``: every position received, partitioned by day and batch id.
+  A batch writes with dynamic partition overwrite, so a retried batch replaces
+  only its own partitions instead of adding them twice.
+- ``days``: the daily-extremes table (each device-day's newest and oldest
+  position). Each batch merges its own daily extremes into the previous
+  version and writes a new version; it holds one row per device-day.
+- ``summary``: one summary version per batch. Devices the batch touched are
+  recomputed; the others carry over.
+
+A touched device's summary needs its daily extremes and at most two whole
+days of positions (the lookback's target day and the previous data day), so
+a batch reads those day partitions only; its work does not grow with the
+length of the stored history. Late rows are handled exactly, because they
+update their day's extremes and are read with their day. The checkpoint
+records which input files each batch consumed, so a restart resumes without
+loss.
 """
 
 from __future__ import annotations
@@ -15,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewatch.plans.gnss import latest_summary
+from slopewatch.plans.gnss import daily_extremes, latest_summary, merge_daily_extremes, positions_of, summary_from_days
 from slopewatch.session import scratch_path
 
 POSITION_SCHEMA = "device_id string, ts timestamp_ntz, e double, n double, h double"
@@ -35,30 +45,44 @@ def _batch_dirs(spark: SparkSession, base: str) -> list[int]:
     return sorted(out)
 
 
-def _read_versions(spark: SparkSession, base: str, below: int | None = None) -> DataFrame | None:
-    ids = [i for i in _batch_dirs(spark, base) if below is None or i < below]
-    if not ids:
-        return None
-    return spark.read.parquet(*[f"{base}/batch_id={i}" for i in ids])
-
-
 class GnssSummaryStream:
     """State folders of one streaming summary under ``state_root``."""
 
     def __init__(self, state_root: str):
         self.root = state_root.rstrip("/")
         self.positions = f"{self.root}/positions"
+        self.days = f"{self.root}/days"
         self.summary = f"{self.root}/summary"
         self.checkpoint = f"{self.root}/checkpoint"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select("device_id", "ts", "e", "n", "h").write.mode("overwrite").parquet(
-            f"{self.positions}/batch_id={batch_id}"
+        rows = positions_of(batch).withColumn("day", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
+        if rows.isEmpty():
+            return
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id")
+            .parquet(self.positions)
         )
-        stored = _read_versions(spark, self.positions, below=batch_id + 1)
-        touched = spark.read.parquet(f"{self.positions}/batch_id={batch_id}").select("device_id").distinct()
-        fresh = latest_summary(stored.join(touched, "device_id", "left_semi"))
+        landed = spark.read.parquet(self.positions).where(F.col("batch_id") == batch_id)
+        batch_days = daily_extremes(landed)
+        previous_days = [i for i in _batch_dirs(spark, self.days) if i < batch_id]
+        if previous_days:
+            state = spark.read.parquet(f"{self.days}/batch_id={previous_days[-1]}")
+            batch_days = merge_daily_extremes(state.unionByName(batch_days))
+        batch_days.write.mode("overwrite").parquet(f"{self.days}/batch_id={batch_id}")
+        days = spark.read.parquet(f"{self.days}/batch_id={batch_id}")
+
+        touched = landed.select("device_id").distinct()
+        store = spark.read.parquet(self.positions).where(F.col("batch_id") <= batch_id)
+
+        def read_days(needed: DataFrame) -> DataFrame:
+            # a semi-join on the day partition column lets the scan skip other days
+            return store.join(needed, ["device_id", "day"], "left_semi")
+
+        fresh = summary_from_days(days.join(touched, "device_id", "left_semi"), read_days)
         previous_ids = [i for i in _batch_dirs(spark, self.summary) if i < batch_id]
         if previous_ids:
             previous = spark.read.parquet(f"{self.summary}/batch_id={previous_ids[-1]}")
