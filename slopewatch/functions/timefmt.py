@@ -136,15 +136,16 @@ _TIME_PATTERNS = (
 def parse_logger_time(text: Column | str) -> Column:
     """Parse ``yyyy/M/d H:m:s`` or ``yyyy-M-d H:m:s`` into ``timestamp_ntz``; NULL if invalid.
 
-    Invalid calendar values (month 13, 30 February, hour 24) give NULL as well.
+    Invalid calendar values (month 13, 30 February, hour 24, second 60) give NULL as well.
     """
     t = col_of(text)
     parsed = []
     for pattern in _TIME_PATTERNS:
         parts = [F.regexp_extract(t, pattern, i) for i in range(1, 7)]
+        # make_timestamp reads second 60 as the next minute; as text it is invalid
         parsed.append(
             F.when(
-                t.rlike(pattern),
+                t.rlike(pattern) & (parts[5].cast("int") < 60),
                 F.try_make_timestamp_ntz(*[p.cast("int") for p in parts[:5]], parts[5].cast("decimal(8,6)")),
             )
         )
@@ -157,7 +158,7 @@ def parse_slot_text(text: Column | str) -> Column:
     pattern = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
     parts = [F.regexp_extract(t, pattern, i) for i in range(1, 7)]
     return F.when(
-        t.rlike(pattern),
+        t.rlike(pattern) & (parts[5].cast("decimal(8,6)") < 60),
         F.try_make_timestamp_ntz(*[p.cast("int") for p in parts[:5]], parts[5].cast("decimal(8,6)")),
     )
 

@@ -43,11 +43,12 @@ def test_displacement_and_azimuth(spark):
 
 def test_logger_time_forms(spark):
     texts = ["2024/01/01 00:00:00", "2024/1/2 0:0:0", "2024-1-2 3:4:5", "not a time", "", "2024/02/30 00:00:00",
-             "2024/01/01 24:00:00", "2024/01/01 00:00:00.5", "2024/01-01 00:00:00"]
+             "2024/01/01 24:00:00", "2024/01/01 00:00:00.5", "2024/01-01 00:00:00", "2024/01/01 00:00:60",
+             "2024/01/01 00:60:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_logger_time("t")).collect()]
     assert got[:3] == [T(2024, 1, 1), T(2024, 1, 2), T(2024, 1, 2, 3, 4, 5)]
-    assert got[3:] == [None] * 6
+    assert got[3:] == [None] * 8
 
 
 def test_remark_round_trip(spark):
