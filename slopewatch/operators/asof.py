@@ -120,3 +120,47 @@ def asof_latest(
         *[F.col(f"{_PROBE}.{c}").alias(c) for c in probe_cols],
         F.coalesce(F.col("_asof_in"), F.col("_asof_prev")).alias(out),
     )
+
+
+def asof_latest_few(
+    probes: DataFrame,
+    data: DataFrame,
+    keys: Sequence[str],
+    target: str,
+    data_ts: str,
+    payload: Sequence[str],
+    ties_smallest: Sequence[str] = (),
+    out: str = "match",
+) -> DataFrame:
+    """``asof_latest`` for a few probes per key (such as one per device), in one pass over ``data``.
+
+    Each data row meets the distinct targets of its key, keeps the pairs at or
+    before the target, and a partial aggregate takes the newest per (key,
+    target); probes then look their answer up by key and target. Data rows are
+    repeated once per distinct target of their key, so this suits a bounded
+    number of probes per key; a hot key is combined map-side.
+    """
+    keys = list(keys)
+    probe_cols = probes.columns
+    key_alias = {k: f"_asof_k{i}" for i, k in enumerate(keys)}
+    targets = probes.select(
+        *[F.col(k).alias(a) for k, a in key_alias.items()], F.col(target).alias("_asof_target")
+    ).distinct()
+    ties = {f"_asof_tie{i}": c for i, c in enumerate(ties_smallest)}
+    rows = data.select(
+        *[F.col(k).alias(a) for k, a in key_alias.items()],
+        F.col(data_ts).alias(_SORT_TS),
+        F.struct(*[F.col(c) for c in payload]).alias(_ROW),
+        *[F.col(c).alias(alias) for alias, c in ties.items()],
+    )
+    group = [*key_alias.values(), "_asof_target"]
+    best = (
+        rows.join(targets, list(key_alias.values()))
+        .where(F.col(_SORT_TS) <= F.col("_asof_target"))
+        .groupBy(*group)
+        .agg(F.max_by(F.col(_ROW), newest_key(_SORT_TS, list(ties))).alias(out))
+    )
+    cond = F.col(target) == F.col("_asof_target")
+    for k, a in key_alias.items():
+        cond = cond & (F.col(k) == F.col(a))
+    return probes.join(best, cond, "left").select(*[F.col(c) for c in probe_cols], out)

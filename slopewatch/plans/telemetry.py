@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slopewatch.functions.packing import FEED_TELEMETRY, num_text, pack_fields
 from slopewatch.functions.timefmt import epoch_micros_to_local_text, hours_ago, ntz_literal, whole_minutes_between
-from slopewatch.operators.asof import asof_latest
+from slopewatch.operators.asof import asof_latest, asof_latest_few
 from slopewatch.operators.ranking import pick_first_by
 from slopewatch.operators.replay import DEFAULT_FIRST_RUN, DEFAULT_RUNS, carry_forward, newest_per_run
 from slopewatch.plans import feed_rows
@@ -53,9 +53,9 @@ def history_axis(history: DataFrame, column: str) -> DataFrame:
 def _lookback(probes: DataFrame, history: DataFrame, column: str, out: str) -> DataFrame:
     """Add struct ``out`` (ts, hv): the history row of ``column`` at or before ts - 24h, ties smallest."""
     p = probes.withColumn("_target", hours_ago("ts", LOOKBACK_HOURS))
-    return asof_latest(
+    return asof_latest_few(
         p, history_axis(history, column), ["device_id"], "_target", "ts", payload=["ts", "hv"],
-        ties_smallest=["hv"], out=out, restrict_to_probe_buckets=True,
+        ties_smallest=["hv"], out=out,
     ).drop("_target")
 
 

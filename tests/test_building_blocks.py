@@ -175,3 +175,24 @@ def test_largest_spread_equals_brute_force(spark):
     assert got.keys() == expected.keys()
     for key in expected:
         assert math.isclose(got[key], expected[key], rel_tol=1e-12, abs_tol=1e-15), key
+
+
+def test_asof_few_probes_equal_bucketed_lookup(spark):
+    import random
+
+    from slopewatch.operators.asof import asof_latest_few
+
+    rng = random.Random(11)
+    start = T(2025, 3, 1)
+    data = [(dev, start + dt.timedelta(minutes=rng.randrange(0, 3 * 24 * 60)), float(rng.randrange(0, 4)))
+            for dev in ("a", "b", "hot") for _ in range(300 if dev == "hot" else 40)]
+    data.append(("a", data[0][1], None))  # a NULL value tied with a real one at the same time
+    probes = [(dev, start + dt.timedelta(minutes=rng.randrange(-60, 4 * 24 * 60))) for dev in ("a", "b", "hot", "none")
+              for _ in range(3)]
+    probes.append(probes[0])  # a repeated probe keeps both rows
+    d = spark.createDataFrame(data, "device_id string, ts timestamp_ntz, v double")
+    p = spark.createDataFrame(probes, "device_id string, t timestamp_ntz")
+    args = (p, d, ["device_id"], "t", "ts", ["ts", "v"], ["v"])
+    few = sorted((r.device_id, r.t, None if r.m is None else tuple(r.m)) for r in asof_latest_few(*args, out="m").collect())
+    full = sorted((r.device_id, r.t, None if r.m is None else tuple(r.m)) for r in asof_latest(*args, out="m").collect())
+    assert few == full and len(few) == len(probes)
