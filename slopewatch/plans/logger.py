@@ -109,10 +109,18 @@ def change_history(readings: DataFrame) -> DataFrame:
 
 
 def newest_with_lag(readings: DataFrame) -> DataFrame:
-    """Per device: the newest reduced reading and the reading exactly 24 hours before it."""
-    reduced = reduce_readings(readings)
-    newest = reduced.groupBy("device_id").agg(F.max("ts").alias("ts"))
-    current = reduced.join(newest, ["device_id", "ts"])
+    """Per device: the newest reduced reading and the reading exactly 24 hours before it.
+
+    Only two times per device matter, so the newest time is found with a
+    partial aggregate first and only the stored rows at those two times are
+    reduced; the readings table is never shuffled whole.
+    """
+    newest = readings.groupBy("device_id").agg(F.max("ts").alias("_newest"))
+    wanted = newest.select("device_id", F.col("_newest").alias("ts")).unionByName(
+        newest.select("device_id", hours_ago("_newest", LAG_HOURS).alias("ts"))
+    )
+    reduced = reduce_readings(readings.join(wanted, ["device_id", "ts"], "left_semi"))
+    current = reduced.join(newest.withColumnRenamed("_newest", "ts"), ["device_id", "ts"])
     prev = reduced.select(
         "device_id", F.col("ts").alias("_pts"), F.col("ch1").alias("p1"), F.col("ch3").alias("p3"),
         F.lit(True).alias("matched"),
