@@ -48,7 +48,6 @@ def asof_latest(
     ties_smallest: Sequence[str] = (),
     out: str = "match",
     bucket_micros: int = HOUR_MICROS,
-    restrict_to_probe_buckets: bool = False,
 ) -> DataFrame:
     """Return ``probes`` with a struct column ``out`` holding the matched data row's ``payload``.
 
@@ -56,8 +55,7 @@ def asof_latest(
     the greatest ``data_ts`` at or before it. No match gives a NULL struct; a
     matched row with NULL fields gives a struct with NULL fields.
 
-    ``restrict_to_probe_buckets`` first semi-joins the data to the probes'
-    buckets; use it when probes are few (one per device) and data is large.
+    For a few probes per key, ``asof_latest_few`` does the same in one pass.
     """
     keys = list(keys)
     probe_cols = probes.columns
@@ -79,10 +77,7 @@ def asof_latest(
     )
 
     # 1. latest row inside the probe's own bucket
-    in_bucket_data = data_rows
-    if restrict_to_probe_buckets:
-        in_bucket_data = data_rows.join(probe_rows.select(*keys, _BUCKET).distinct(), [*keys, _BUCKET], "left_semi")
-    unioned = in_bucket_data.withColumn(_KIND, F.lit(0)).withColumn(_PROBE, F.lit(None).cast(probe_rows.schema[_PROBE].dataType)).unionByName(
+    unioned = data_rows.withColumn(_KIND, F.lit(0)).withColumn(_PROBE, F.lit(None).cast(probe_rows.schema[_PROBE].dataType)).unionByName(
         probe_rows.withColumn(_KIND, F.lit(1)).withColumn(_ROW, F.lit(None).cast(data_rows.schema[_ROW].dataType)),
         allowMissingColumns=True,
     )

@@ -41,7 +41,7 @@ def distinct_positions(positions: DataFrame) -> DataFrame:
     return positions_of(positions).distinct()
 
 
-def with_lookback(rows: DataFrame, positions: DataFrame, few_probes: bool = False) -> DataFrame:
+def with_lookback(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Add struct ``lb`` (ts, e, n, h): the latest position at least 24 hours before ``ts``."""
     probes = rows.withColumn("_target", hours_ago("ts", LOOKBACK_HOURS))
     matched = asof_latest(
@@ -53,7 +53,6 @@ def with_lookback(rows: DataFrame, positions: DataFrame, few_probes: bool = Fals
         payload=["ts", *COORDS],
         ties_smallest=TIES,
         out="lb",
-        restrict_to_probe_buckets=few_probes,
     )
     return matched.drop("_target")
 
