@@ -18,14 +18,22 @@ from slopewatch.functions.timefmt import next_slot_py, ntz_literal
 from slopewatch.plans import gnss, logger, telemetry
 from slopewatch.plans.feed_rows import DEFAULT_RUN_TIME, RESULT_COLUMNS
 from slopewatch.plans.results import upsert_compact, write_results
-from slopewatch.session import materialize, scratch_path
+from slopewatch.session import materialize, path_exists
 from slopewatch.sources import logger_csv
-from slopewatch.sources.tables import read_table
+from slopewatch.sources.tables import read_table, table_path
 
 # Order in which the feeds apply their rows when they share a key: the last one's value wins.
 FEED_ORDER = ("gnss", "logger", "telemetry")
 
 
+def _on_slot_dates(existing: DataFrame, slots: list[_dt.datetime]) -> DataFrame:
+    """Restrict a results table to the slot dates of ``slots``; a store written by
+    ``write_results`` is partitioned by ``slot_date``, so its other dates are never read."""
+    if "slot_date" not in existing.columns:
+        return existing
+    return existing.where(F.col("slot_date").isin(*[F.lit(d) for d in sorted({s.date() for s in slots})]))
+
+
 def apply_upserts(existing: DataFrame, batch: DataFrame, slots: list[_dt.datetime], order_col: str = "_order") -> DataFrame:
     """The batch's keys as they stand after upserting ``batch`` (in ``order_col`` order) into ``existing``.
 
@@ -37,7 +45,8 @@ def apply_upserts(existing: DataFrame, batch: DataFrame, slots: list[_dt.datetim
     batch, which is exactly when the batch wrote it.
     """
     stored = (
-        existing.where(F.col("slot").isin(*[ntz_literal(s) for s in slots]))
+        _on_slot_dates(existing, slots)
+        .where(F.col("slot").isin(*[ntz_literal(s) for s in slots]))
         .select(*RESULT_COLUMNS)
         .withColumn(order_col, F.lit(-1))
         .withColumn("source_ts", F.lit(None).cast("timestamp_ntz"))
@@ -47,37 +56,68 @@ def apply_upserts(existing: DataFrame, batch: DataFrame, slots: list[_dt.datetim
     return merged.where(F.col(order_col) >= 0).select(*RESULT_COLUMNS, "source_ts")
 
 
-def merged_partitions(existing: DataFrame, batch_rows: DataFrame, slots: list[_dt.datetime]) -> DataFrame:
-    """All stored rows of the slot dates a batch touches, with the batch upserted into them."""
-    days = sorted({s.date() for s in slots})
-    touched = existing.where(F.to_date("slot").isin(*[F.lit(d) for d in days])).select(*RESULT_COLUMNS)
+def merged_partitions(existing: DataFrame, batch_rows: DataFrame, slots: list[_dt.datetime] | None) -> DataFrame:
+    """All stored rows of the slot dates a batch touches (every row when ``slots`` is None),
+    with the batch upserted into them."""
+    if slots is None:
+        touched = existing.select(*RESULT_COLUMNS)
+    else:
+        days = sorted({s.date() for s in slots})
+        touched = _on_slot_dates(existing, slots).where(F.to_date("slot").isin(*[F.lit(d) for d in days])).select(
+            *RESULT_COLUMNS
+        )
     rows = touched.withColumn("_order", F.lit(-1)).unionByName(batch_rows.select(*RESULT_COLUMNS, "_order"))
     return upsert_compact(rows, ["_order"]).select(*RESULT_COLUMNS)
 
 
+def _stored_results(spark: SparkSession, root: str, results_out: str | None) -> DataFrame:
+    """The results a run upserts into: the store at ``results_out`` once it exists, else the folder's table."""
+    if results_out and path_exists(spark, results_out):
+        return spark.read.parquet(results_out)
+    return read_table(spark, root, "results")
+
+
 def _finish(spark: SparkSession, existing: DataFrame, batch: DataFrame, run_time: _dt.datetime,
             results_out: str | None) -> DataFrame:
-    """Upsert one run's batch; when writing, land the batch once so it is computed a single time."""
+    """Upsert one run's batch and return the batch's keys as they stand afterwards.
+
+    With ``results_out``, the touched slot dates are merged, landed under the
+    checkpoint folder and then written over their partitions of the store, so
+    the store may be the very table ``existing`` was read from. A store that
+    does not exist yet is created from all of ``existing``.
+    """
     slots = [next_slot_py(run_time)]
-    if results_out:
-        staged = scratch_path(spark, "feed-batch")
-        batch.write.mode("overwrite").parquet(staged)
-        batch = spark.read.parquet(staged)
-        write_results(merged_partitions(existing, batch, slots), results_out)
-    return apply_upserts(existing, batch, slots)
+    if not results_out:
+        return apply_upserts(existing, batch, slots)
+    batch = materialize(batch, "feed-batch")
+    # a new store starts as the whole existing table; later runs rewrite only the touched dates
+    dates = slots if path_exists(spark, results_out) else None
+    merged = materialize(merged_partitions(existing, batch, dates), "results-merged")
+    write_results(merged, results_out)
+    # re-applying the batch to the merged rows is a no-op that yields the batch keys with source_ts
+    return apply_upserts(merged, batch, slots)
 
 
 def gnss_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME, results_out: str | None = None) -> DataFrame:
     """GNSS positions to one packed row per enabled GNSS sensor, upserted into results."""
     batch = gnss.results_rows(read_table(spark, root, "sensor_config"), read_table(spark, root, "gnss_positions"), run_time)
     batch = batch.withColumn("_order", F.lit(0))
-    return _finish(spark, read_table(spark, root, "results"), batch, run_time, results_out)
+    return _finish(spark, _stored_results(spark, root, results_out), batch, run_time, results_out)
+
+
+def _stored_readings(spark: SparkSession, root: str, readings_out: str | None) -> DataFrame:
+    """Stored readings: the folder's table plus the store at ``readings_out`` when that is another path."""
+    base = read_table(spark, root, "logger_readings").select(*logger.READING_COLUMNS)
+    own = table_path(root, "logger_readings").rstrip("/")
+    if readings_out and readings_out.rstrip("/") != own and path_exists(spark, readings_out):
+        return base.unionByName(spark.read.parquet(readings_out).select(*logger.READING_COLUMNS))
+    return base
 
 
-def _logger_inputs(spark: SparkSession, root: str):
+def _logger_inputs(spark: SparkSession, root: str, readings_out: str | None = None):
     files = read_table(spark, root, "logger_files")
     manifest = read_table(spark, root, "logger_manifest")
-    stored = read_table(spark, root, "logger_readings")
+    stored = _stored_readings(spark, root, readings_out)
     # the accepted rows feed both the readings append and the result measures
     accepted = materialize(logger.new_readings(files, manifest, stored), "logger-accepted")
     return stored, accepted
@@ -88,7 +128,7 @@ def logger_job(
     readings_out: str | None = None, results_out: str | None = None, quarantine_out: str | None = None,
 ) -> DataFrame:
     """Landed CSV files to new stored readings, then extension and tilt rows upserted into results."""
-    stored, accepted = _logger_inputs(spark, root)
+    stored, accepted = _logger_inputs(spark, root, readings_out)
     if readings_out:
         logger.append_readings(accepted, readings_out)
     if quarantine_out:
@@ -96,7 +136,7 @@ def logger_job(
         logger_csv.bad_lines(parsed).write.mode("append").parquet(quarantine_out)
     readings = logger.stored_after_ingest(stored, accepted)
     batch = logger.results_rows(read_table(spark, root, "sensor_config"), readings, run_time).withColumn("_order", F.lit(1))
-    return _finish(spark, read_table(spark, root, "results"), batch, run_time, results_out)
+    return _finish(spark, _stored_results(spark, root, results_out), batch, run_time, results_out)
 
 
 def telemetry_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME, results_out: str | None = None) -> DataFrame:
@@ -107,7 +147,7 @@ def telemetry_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAU
         read_table(spark, root, "telemetry_history"),
         run_time,
     ).withColumn("_order", F.lit(2))
-    return _finish(spark, read_table(spark, root, "results"), batch, run_time, results_out)
+    return _finish(spark, _stored_results(spark, root, results_out), batch, run_time, results_out)
 
 
 def all_feeds_batch(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME,
@@ -131,9 +171,9 @@ def all_feeds_run(
     readings_out: str | None = None, results_out: str | None = None,
 ) -> DataFrame:
     """One ten-minute run of all three feeds; keys written by several feeds take the last feed's value."""
-    inputs = _logger_inputs(spark, root)
+    inputs = _logger_inputs(spark, root, readings_out)
     if readings_out:
         logger.append_readings(inputs[1], readings_out)
     batch = all_feeds_batch(spark, root, run_time, inputs)
-    out = _finish(spark, read_table(spark, root, "results"), batch, run_time, results_out)
+    out = _finish(spark, _stored_results(spark, root, results_out), batch, run_time, results_out)
     return out.select(*RESULT_COLUMNS)

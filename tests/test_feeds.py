@@ -217,3 +217,33 @@ def test_logger_stream_restart_equals_batch(spark, scratch_dir):
     batch = logger.new_readings(spark.createDataFrame(landings, LANDINGS), man, stored)
     assert streamed.count() == 16
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_feed_run_upserts_in_place_and_rerun_adds_nothing(spark, scratch_dir):
+    from slopewatch.plans import jobs
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    store = os.path.join(scratch_dir, "results")
+    readings = os.path.join(scratch_dir, "readings")
+    original = spark.read.parquet(os.path.join(root, "results.parquet"))
+    first = sorted(tuple(r) for r in jobs.all_feeds_run(spark, root, readings_out=readings, results_out=store).collect())
+    stored_once = spark.read.parquet(store).count()
+    appended_once = spark.read.parquet(readings).count()
+    key = ["site_id", "station_id", "sensor_id", "slot"]
+    batch = spark.createDataFrame(first, original.schema)
+    same_key = None
+    for k in key:
+        c = batch[k].eqNullSafe(original[k])
+        same_key = c if same_key is None else same_key & c
+    new_keys = batch.join(original, same_key, "left_anti").count()
+    # the store holds one row per key, so repeated stored keys are merged
+    assert stored_once == original.dropDuplicates(key).count() + new_keys
+    # a key the run matched keeps its stored attributes and takes the run's value
+    matched = spark.createDataFrame(first, original.schema).alias("b").join(original.alias("o"), key)
+    for r in matched.select("o.sensor_type", "o.observation_num", F.col("b.sensor_type").alias("bt"),
+                            F.col("b.observation_num").alias("bo")).collect():
+        assert (r.bt, r.bo) == (r.sensor_type, r.observation_num)
+    second = sorted(tuple(r) for r in jobs.all_feeds_run(spark, root, readings_out=readings, results_out=store).collect())
+    assert second == first
+    assert spark.read.parquet(store).count() == stored_once
+    assert spark.read.parquet(readings).count() == appended_once
