@@ -9,6 +9,7 @@ holding a large share of the rows does not land in one task.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -264,13 +265,17 @@ def latest_summary(positions: DataFrame, trim: int = TRIM) -> DataFrame:
 
 
 def row_summaries(positions: DataFrame, trim: int = TRIM, rows: DataFrame | None = None) -> DataFrame:
-    """The summary measures of each position in ``rows`` (default: every distinct one), as if it were the newest."""
+    """The summary measures of each position in ``rows`` (default: every distinct one), as if it were the newest.
+
+    Extra columns of ``rows`` are kept.
+    """
     pos = positions_of(positions)
-    probes = distinct_positions(pos) if rows is None else rows.select("device_id", "ts", *COORDS)
+    probes = distinct_positions(pos) if rows is None else rows
+    extra = [c for c in probes.columns if c not in ("device_id", "ts", *COORDS)]
     rows = add_movement(with_lookback(probes, pos))
     rows = _with_total(rows, pos)
     rows = _with_daily(rows, previous_data_day(pos), daily_trimmed_mean(pos, trim))
-    return rows.select(*SUMMARY_COLUMNS)
+    return rows.select(*SUMMARY_COLUMNS, *extra)
 
 
 def packed_value(summary_present, lookback_present) -> F.Column:
@@ -287,8 +292,8 @@ def packed_value(summary_present, lookback_present) -> F.Column:
     )
 
 
-# Directions whose extreme points seed the spread search: the three axes, six face
-# diagonals and four body diagonals of a cube (unnormalised; only the order matters).
+# Directions along which group widths bound the spread from below: the three axes, six
+# face diagonals and four body diagonals of a cube (normalised where used).
 SPREAD_DIRECTIONS = (
     (1, 0, 0), (0, 1, 0), (0, 0, 1),
     (1, 1, 0), (1, -1, 0), (1, 0, 1), (1, 0, -1), (0, 1, 1), (0, 1, -1),
@@ -303,23 +308,24 @@ def _dist(a: F.Column, b: F.Column) -> F.Column:
 def largest_spread(points: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys``: the largest distance between two of its points (columns e, n, h), exactly.
 
-    A partial aggregate finds each group's bounding box and its extreme points
-    along fixed directions; the largest distance among those few points is a
-    lower bound L. A point can only be the end of a longer pair if its farthest
-    bounding-box corner lies further than L, so only such points are paired,
-    through an equi-join on the keys. The answer is exact; for points that are
-    not spread evenly over a sphere almost all points are pruned.
+    One partial aggregate gives each group's bounding box and its width along
+    fixed directions (largest minus smallest projection); no width exceeds the
+    largest distance, so the widest one is a lower bound L. A point can only be
+    the end of a longer pair if its farthest bounding-box corner lies further
+    than L, so only such points are paired, through an equi-join on the keys.
+    The answer is exact; unless the points lie evenly on a sphere, almost all
+    of them are pruned.
     """
     pt = F.array(*[F.col(c) for c in COORDS])
-    extremes = []
+    widths = []
+    aggs = [F.min(c).alias(f"_min_{c}") for c in COORDS] + [F.max(c).alias(f"_max_{c}") for c in COORDS]
     for i, (a, b, c) in enumerate(SPREAD_DIRECTIONS):
         proj = F.col("e") * a + F.col("n") * b + F.col("h") * c
-        extremes += [F.max_by(pt, proj).alias(f"_hi{i}"), F.min_by(pt, proj).alias(f"_lo{i}")]
-    bounds = [F.min(c).alias(f"_min_{c}") for c in COORDS] + [F.max(c).alias(f"_max_{c}") for c in COORDS]
-    stats = points.groupBy(*keys).agg(*bounds, *extremes)
-    seeds = F.array(*[F.col(f"_{side}{i}") for i in range(len(SPREAD_DIRECTIONS)) for side in ("hi", "lo")])
-    lower = F.array_max(F.transform(seeds, lambda a: F.array_max(F.transform(seeds, lambda b: _dist(a, b)))))
-    stats = stats.select(*keys, *[f"_min_{c}" for c in COORDS], *[f"_max_{c}" for c in COORDS], lower.alias("_lower"))
+        aggs += [F.max(proj).alias(f"_hi{i}"), F.min(proj).alias(f"_lo{i}")]
+        widths.append((F.col(f"_hi{i}") - F.col(f"_lo{i}")) / F.lit(math.sqrt(a * a + b * b + c * c)))
+    stats = points.groupBy(*keys).agg(*aggs).select(
+        *keys, *[f"_min_{c}" for c in COORDS], *[f"_max_{c}" for c in COORDS], F.greatest(*widths).alias("_lower")
+    )
 
     def far(c: str) -> F.Column:
         return F.greatest(F.abs(F.col(c) - F.col(f"_min_{c}")), F.abs(F.col(c) - F.col(f"_max_{c}")))
@@ -342,7 +348,9 @@ def conflicting_epochs(positions: DataFrame) -> DataFrame:
     per_key = pos.groupBy("device_id", "ts").agg(F.count(F.lit(1)).alias("copies"))
     repeated = per_key.where(F.col("copies") > 1)
     # distinct triples of the repeated keys (exact repeats collapse map-side)
-    triples = pos.join(repeated.select("device_id", "ts"), ["device_id", "ts"], "left_semi").distinct()
+    triples = materialize(
+        pos.join(repeated.select("device_id", "ts"), ["device_id", "ts"], "left_semi").distinct(), "gnss-repeated-epochs"
+    )
     variants = triples.groupBy("device_id", "ts").agg(F.count(F.lit(1)).alias("variants"))
     full = triples.where(F.col("e").isNotNull() & F.col("n").isNotNull() & F.col("h").isNotNull())
     spread = largest_spread(full, ["device_id", "ts"]).select(
@@ -362,7 +370,7 @@ def replay_slots(positions: DataFrame, first_run: _dt.datetime = DEFAULT_FIRST_R
     run can carry, so the lookback is computed for at most devices x runs rows.
     """
     pos = positions_of(positions)
-    survivors = newest_per_run(pos, ["device_id"], "ts", TIES, first_run, runs).drop("run_k")
+    survivors = newest_per_run(pos, ["device_id"], "ts", TIES, first_run, runs)
     history = add_movement(with_lookback(survivors, pos))
     carried = carry_forward(history, ["device_id"], "ts", TIES, first_run, runs)
     return carried.select(
@@ -393,7 +401,7 @@ def results_replay(
     Measures are computed only for each device's newest position per run.
     """
     pos = positions_of(positions)
-    survivors = newest_per_run(pos, ["device_id"], "ts", TIES, first_run, runs).drop("run_k")
+    survivors = newest_per_run(pos, ["device_id"], "ts", TIES, first_run, runs)
     summaries = row_summaries(pos, trim, survivors)
     carried = carry_forward(summaries, ["device_id"], "ts", TIES, first_run, runs).withColumn(
         "_present", F.lit(True)

@@ -173,12 +173,11 @@ def duplicate_channels(current: DataFrame) -> DataFrame:
 
 
 def change_history(history: DataFrame, probes: DataFrame | None = None) -> DataFrame:
-    """Each distinct history row (or each row of ``probes``) with the as-of row 24 hours older
-    and the change of ch1 and ch3."""
+    """Each distinct history row (or each row of ``probes``, extra columns kept) with the as-of
+    row 24 hours older and the change of ch1 and ch3."""
     rows = history.select("device_id", "ts", "ch1", "ch3").distinct()
-    probes = (rows if probes is None else probes.select("device_id", "ts", "ch1", "ch3")).withColumn(
-        "_target", hours_ago("ts", LOOKBACK_HOURS)
-    )
+    probes = (rows if probes is None else probes).withColumn("_target", hours_ago("ts", LOOKBACK_HOURS))
+    extra = [c for c in probes.columns if c not in ("device_id", "ts", "ch1", "ch3", "_target")]
     looked = asof_latest(
         probes, rows, ["device_id"], "_target", "ts", payload=["ts", "ch1", "ch3"],
         ties_smallest=["ch1", "ch3"], out="prev",
@@ -188,6 +187,7 @@ def change_history(history: DataFrame, probes: DataFrame | None = None) -> DataF
         F.col("prev.ts").alias("prev_ts"), F.col("prev.ch1").alias("prev_ch1"), F.col("prev.ch3").alias("prev_ch3"),
         (F.col("ch1") - F.col("prev.ch1")).cast("decimal(12,3)").alias("d1"),
         (F.col("ch3") - F.col("prev.ch3")).cast("decimal(14,5)").alias("d3"),
+        *extra,
     )
 
 
@@ -198,7 +198,7 @@ def replay_slots(history: DataFrame, first_run: _dt.datetime = DEFAULT_FIRST_RUN
     a run can carry, so the as-of lookup runs for at most devices x runs rows.
     """
     rows = history.select("device_id", "ts", "ch1", "ch3").distinct()
-    survivors = newest_per_run(rows, ["device_id"], "ts", ("ch1", "ch3"), first_run, runs).drop("run_k")
+    survivors = newest_per_run(rows, ["device_id"], "ts", ("ch1", "ch3"), first_run, runs)
     carried = carry_forward(change_history(history, survivors), ["device_id"], "ts", ("ch1", "ch3"), first_run, runs)
     return carried.select("device_id", "slot", F.col("ts").alias("source_ts"), "ch1", "ch3", "prev_ts", "d1", "d3")
 
