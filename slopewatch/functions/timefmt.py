@@ -126,30 +126,22 @@ def hours_ago(ts: Column | str, hours: int = 24) -> Column:
     return col_of(ts) - F.make_dt_interval(F.lit(0), F.lit(hours))
 
 
-_TIME_PATTERNS = (
-    # slash and dash date forms of logger files; field padding is optional
-    r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$",
-    r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$",
-)
+# Logger date-times: slash or dash between the date fields (the same one twice), padding optional.
+_LOGGER_TIME_PATTERN = r"^\d{4}([/-])\d{1,2}\1\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
 
 
 def parse_logger_time(text: Column | str) -> Column:
     """Parse ``yyyy/M/d H:m:s`` or ``yyyy-M-d H:m:s`` into ``timestamp_ntz``; NULL if invalid.
 
     Invalid calendar values (month 13, 30 February, hour 24, second 60) give NULL as well.
+    One pattern test and one split per value.
     """
     t = col_of(text)
-    parsed = []
-    for pattern in _TIME_PATTERNS:
-        parts = [F.regexp_extract(t, pattern, i) for i in range(1, 7)]
-        # make_timestamp reads second 60 as the next minute; as text it is invalid
-        parsed.append(
-            F.when(
-                t.rlike(pattern) & (parts[5].cast("int") < 60),
-                F.try_make_timestamp_ntz(*[p.cast("int") for p in parts[:5]], parts[5].cast("decimal(8,6)")),
-            )
-        )
-    return F.coalesce(*parsed)
+    parts = F.split(t, r"[/: -]")
+    fields = [F.try_element_at(parts, F.lit(i + 1)) for i in range(6)]
+    # make_timestamp reads second 60 as the next minute; as text it is invalid
+    valid = t.rlike(_LOGGER_TIME_PATTERN) & (fields[5].cast("int") < 60)
+    return F.when(valid, F.try_make_timestamp_ntz(*[f.cast("int") for f in fields[:5]], fields[5].cast("decimal(8,6)")))
 
 
 def parse_slot_text(text: Column | str) -> Column:
