@@ -2,16 +2,18 @@
 
 Each micro-batch of landings is parsed, and rows newer than their device's
 mark are appended to the readings store in a folder named by the batch id.
-The marks are the stored maximum per device, read from the base readings
-table plus the folders of earlier batches, so they are kept per device, never
-as one global watermark. A retried batch computes the same marks (its own
-folder is excluded) and overwrites its own folder, so nothing is appended
+The marks are state kept as a small table, one row per device: each batch
+reads the previous version, and writes a new version raised by what it
+accepted. They are kept per device, never as one global watermark, and a
+batch never re-reads the stored readings. A retried batch reads the same
+previous version and overwrites its own folders, so nothing is appended
 twice. Bad lines of each batch are quarantined beside the store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slopewatch.plans.logger import READING_COLUMNS, new_readings
 from slopewatch.session import scratch_path
@@ -28,21 +30,27 @@ class LoggerIngestStream:
         self.root = state_root.rstrip("/")
         self.appended = f"{self.root}/appended"
         self.quarantine = f"{self.root}/quarantine"
+        self.marks = f"{self.root}/marks"
         self.checkpoint = f"{self.root}/checkpoint"
         self.base = base_readings.select(*READING_COLUMNS)
         self.manifest = manifest
 
-    def stored_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        ids = [i for i in _batch_dirs(spark, self.appended) if i < batch_id]
-        if not ids:
-            return self.base
-        earlier = spark.read.parquet(*[f"{self.appended}/batch_id={i}" for i in ids]).select(*READING_COLUMNS)
-        return self.base.unionByName(earlier)
+    def marks_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Per device, the newest stored time before ``batch_id`` (device_id, ts)."""
+        ids = [i for i in _batch_dirs(spark, self.marks) if i < batch_id]
+        if ids:
+            return spark.read.parquet(f"{self.marks}/batch_id={ids[-1]}")
+        return self.base.groupBy("device_id").agg(F.max("ts").alias("ts"))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        accepted = new_readings(batch, self.manifest, self.stored_before(spark, batch_id))
+        marks = self.marks_before(spark, batch_id)
+        # the marks stand in for the stored rows: ingest only needs each device's newest time
+        accepted = new_readings(batch, self.manifest, marks)
         accepted.select(*READING_COLUMNS).write.mode("overwrite").parquet(f"{self.appended}/batch_id={batch_id}")
+        landed = spark.read.parquet(f"{self.appended}/batch_id={batch_id}")
+        raised = marks.unionByName(landed.select("device_id", "ts")).groupBy("device_id").agg(F.max("ts").alias("ts"))
+        raised.write.mode("overwrite").parquet(f"{self.marks}/batch_id={batch_id}")
         bad = logger_csv.bad_lines(logger_csv.parsed_lines(batch, self.manifest))
         bad.write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
 
