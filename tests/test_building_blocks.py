@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from slopewatch.functions.geometry import azimuth_deg, displacement_mm
