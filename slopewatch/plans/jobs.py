@@ -24,6 +24,8 @@ from slopewatch.sources.tables import read_table, table_path
 
 # Order in which the feeds apply their rows when they share a key: the last one's value wins.
 FEED_ORDER = ("gnss", "logger", "telemetry")
+# Within one source (stored rows, or one feed), rows apply in fetch order, then by value and remark.
+FETCH_ORDER = ("fetched_at", "value", "remark")
 
 
 def _on_slot_dates(existing: DataFrame, slots: list[_dt.datetime]) -> DataFrame:
@@ -41,8 +43,9 @@ def apply_upserts(existing: DataFrame, batch: DataFrame, slots: list[_dt.datetim
     they can touch are found with a filter the Parquet scan applies, and the
     batch plan is read once. Stored rows sort before the batch; per key the
     first row supplies the attributes and the last row value, fetch time,
-    remark and ``source_ts``. A key is kept when its last row came from the
-    batch, which is exactly when the batch wrote it.
+    remark and ``source_ts``; rows of one source apply in fetch order. A key is
+    kept when its last row came from the batch, which is exactly when the batch
+    wrote it.
     """
     stored = (
         _on_slot_dates(existing, slots)
@@ -52,7 +55,7 @@ def apply_upserts(existing: DataFrame, batch: DataFrame, slots: list[_dt.datetim
         .withColumn("source_ts", F.lit(None).cast("timestamp_ntz"))
     )
     rows = stored.unionByName(batch.select(*RESULT_COLUMNS, order_col, "source_ts"))
-    merged = upsert_compact(rows, [order_col], carry=["source_ts", order_col])
+    merged = upsert_compact(rows, [order_col, *FETCH_ORDER], carry=["source_ts", order_col])
     return merged.where(F.col(order_col) >= 0).select(*RESULT_COLUMNS, "source_ts")
 
 
@@ -67,7 +70,7 @@ def merged_partitions(existing: DataFrame, batch_rows: DataFrame, slots: list[_d
             *RESULT_COLUMNS
         )
     rows = touched.withColumn("_order", F.lit(-1)).unionByName(batch_rows.select(*RESULT_COLUMNS, "_order"))
-    return upsert_compact(rows, ["_order"]).select(*RESULT_COLUMNS)
+    return upsert_compact(rows, ["_order", *FETCH_ORDER]).select(*RESULT_COLUMNS)
 
 
 def _stored_results(spark: SparkSession, root: str, results_out: str | None) -> DataFrame:
