@@ -7,8 +7,9 @@ or piece, with the columns that describe what the operator did to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from slopewatch.llm import exact_dedup, simhash
+from slopewatch.llm import exact_dedup, language, simhash
 from slopewatch.sources.tables import read_table
 
 
@@ -20,3 +21,11 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its SimHash fingerprint over four-word shingles and its near-duplicate group."""
     return simhash.near_duplicate_groups(read_table(spark, root, "documents"), words_per_shingle=4, max_distance=4)
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document, learnt from three quarters of the labelled ones."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    docs = read_table(spark, root, "documents")
+    found = language.identify_languages(docs, learn=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
