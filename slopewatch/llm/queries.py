@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewatch.llm import exact_dedup, language, simhash
+from slopewatch.llm import exact_dedup, language, quality, simhash
 from slopewatch.sources.tables import read_table
 
+# Documents with at least this quality score count as good.
+GOOD_FROM = 0.3
+
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the copy that stays in its place, among identical texts."""
@@ -29,3 +32,13 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     found = language.identify_languages(docs, learn=~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, learnt from four fifths of the labelled ones."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    scores = quality.score_quality(docs, labels, learn=~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
