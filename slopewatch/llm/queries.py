@@ -6,10 +6,13 @@ or piece, with the columns that describe what the operator did to it.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewatch.llm import exact_dedup, language, quality, simhash
+from slopewatch.llm import exact_dedup, language, packing, quality, simhash
 from slopewatch.sources.tables import read_table
 
 # Documents with at least this quality score count as good.
@@ -42,3 +45,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
+
+
+def byte_vocabulary(folder: str | None = None) -> str:
+    """The byte-level BPE vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of at most 2,048 tokens, one row per piece."""
+    return packing.pack_documents(read_table(spark, root, "documents"), byte_vocabulary(), with_ids=False)
