@@ -124,30 +124,33 @@ def fit_languages(texts: pa.Array, langs: list[str]) -> LanguageModel:
     return LanguageModel([list(families), *members], np.array(weights).reshape(-1, FEATURES + 1))
 
 
-def identify_languages(
+def language_column(
     df: DataFrame,
     text: str = "text",
     row_id: str = "doc_id",
     lang: str = "lang",
     learn: Column | None = None,
     per_language: int = 600,
-) -> DataFrame:
-    """Per row: its id, ``lang_pred`` and ``score`` (0 to 1).
+) -> Column:
+    """A column of ``df`` with the predicted ``lang`` of each row and its ``score`` (0 to 1).
 
     The model is fitted on about ``per_language`` rows of each value of
     ``lang`` among the rows that satisfy ``learn``, and then reads every whole
     text. Texts that are null or have no letter are ``und`` with score 0, as is
     every text when nothing is labelled. Other columns are ignored.
     """
-    labelled = df.where(learn) if learn is not None else df
-    labelled = labelled.where(F.col(text).rlike(r"\p{L}")).select(row_id, lang, text)
-    sample = sample_by_label(labelled.select(row_id, lang), row_id, lang, per_language)
-    rows = labelled.join(F.broadcast(sample.select(row_id)), row_id, "left_semi").toArrow()
+    readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    labelled = df.where(learn & readable if learn is not None else readable).select(
+        F.col(row_id).alias("labelled_id"), F.col(lang).alias("lang"), F.col(text).alias("labelled_text")
+    )
+    sample = sample_by_label(labelled.select("labelled_id", "lang"), "labelled_id", "lang", per_language)
+    chosen = F.broadcast(sample.select("labelled_id"))
+    rows = labelled.where("lang is not null").join(chosen, "labelled_id", "left_semi").toArrow()
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not rows.num_rows:
-        return df.select(row_id, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    order = np.argsort(rows[row_id].to_numpy())
-    rows = rows.take(order)
-    model = fit_languages(rows[text].combine_chunks(), rows[lang].to_pylist())
+        return unknown
+    rows = rows.sort_by("labelled_id")
+    model = fit_languages(rows["labelled_text"].combine_chunks(), rows["lang"].to_pylist())
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -155,9 +158,4 @@ def identify_languages(
             labels, scores = model.predict(texts)
             yield pa.StructArray.from_arrays([pa.array(labels, pa.string()), pa.array(scores)], ["lang", "score"])
 
-    readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return df.select(F.col(row_id), readable.alias("readable"), predict(F.col(text)).alias("guess")).select(
-        row_id,
-        F.when(F.col("readable"), F.col("guess.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(F.col("readable"), F.col("guess.score")).otherwise(0.0).alias("score"),
-    )
+    return F.when(readable, predict(F.col(text))).otherwise(unknown)

@@ -141,7 +141,7 @@ def fit_quality(texts: pa.Array, good: np.ndarray, epochs: int = 80, seed: int =
     return model
 
 
-def score_quality(
+def quality_column(
     df: DataFrame,
     labels: DataFrame,
     text: str = "text",
@@ -149,32 +149,33 @@ def score_quality(
     label: str = "quality",
     learn: Column | None = None,
     per_label: int = 2500,
-) -> DataFrame:
-    """Per row: its id and ``score``, the probability (0 to 1) that its label would be 1.
+) -> Column:
+    """The probability (0 to 1) that a row's label would be 1, as a column of ``df``.
 
     ``labels`` has the id and the label, 0 or 1. The model is fitted on about
-    ``per_label`` rows of each label among those that satisfy ``learn``, weighs
-    them back to their true shares, and then reads every whole text. Null
-    counts as empty; empty texts get a score like any other. Without labelled
-    rows every score is 0.5. Other columns are ignored.
+    ``per_label`` rows of each label among those that satisfy ``learn``, with
+    the labels weighed back to their true shares, and then reads every whole
+    text. Null counts as empty; empty texts get a score like any other. Without
+    labelled rows every score is 0.5. Other columns are ignored.
     """
     labels = labels.where(learn) if learn is not None else labels
-    labels = labels.where(F.col(label).isin(0, 1)).select(row_id, F.col(label).cast("int").alias("label"))
-    sample = sample_by_label(labels, row_id, "label", per_label)
-    rows = df.select(row_id, text).join(F.broadcast(sample), row_id).toArrow()
+    labels = labels.where(F.col(label).isin(0, 1)).select(row_id, F.col(label).cast("int").alias("is_good"))
+    sample = sample_by_label(labels, row_id, "is_good", per_label).withColumnRenamed(row_id, "labelled_id")
+    texts = df.select(F.col(row_id).alias("labelled_id"), F.col(text).alias("labelled_text"))
+    rows = texts.join(F.broadcast(sample), "labelled_id").toArrow()
     if not rows.num_rows:
-        return df.select(row_id, F.lit(0.5).alias("score"))
-    rows = rows.take(np.argsort(rows[row_id].to_numpy(), kind="stable"))
-    good = rows["label"].to_numpy() == 1
-    model = fit_quality(rows[text].combine_chunks(), good)
+        return F.lit(0.5)
+    rows = rows.sort_by("labelled_id")
+    good = rows["is_good"].to_numpy() == 1
+    model = fit_quality(rows["labelled_text"].combine_chunks(), good)
     # The sample holds the labels in other shares than the table does.
-    counts = dict(labels.groupBy("label").count().collect())
+    counts = dict(labels.groupBy("is_good").count().collect())
     prior = np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)) - np.log((good.sum() + 1) / ((~good).sum() + 1))
     model.layers[3] = model.layers[3] + prior * model.temperature
 
     @F.arrow_udf("double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array(model.predict(texts), pa.float64())
+        for batch in batches:
+            yield pa.array(model.predict(batch), pa.float64())
 
-    return df.select(row_id, predict(F.col(text)).alias("score"))
+    return predict(F.col(text))

@@ -33,15 +33,17 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document, learnt from three quarters of the labelled ones."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     docs = read_table(spark, root, "documents")
-    found = language.identify_languages(docs, learn=~held_out)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = docs.select("doc_id", language.language_column(docs, learn=~held_out).alias("found"))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every document, learnt from four fifths of the labelled ones."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    scores = quality.score_quality(docs, labels, learn=~held_out)
+    scores = docs.select("doc_id", quality.quality_column(docs, labels, learn=~held_out).alias("score"))
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
