@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewatch.llm import exact_dedup, language, packing, quality, simhash
+from slopewatch.llm import exact_dedup, html_text, language, lm_score, packing, quality, shards, simhash
 from slopewatch.sources.tables import read_table
 
 # Documents with at least this quality score count as good.
@@ -57,3 +57,36 @@ def byte_vocabulary(folder: str | None = None) -> str:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2,048 tokens, one row per piece."""
     return packing.pack_documents(read_table(spark, root, "documents"), byte_vocabulary(), with_ids=False)
+
+
+def byte_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in the order of their ids, in 24 shards of nearly equal bytes."""
+    docs = read_table(spark, root, "documents").withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)) + 8)
+    return shards.shard_rows(docs, 24, F.col("size")).select(
+        "doc_id",
+        F.col("size").cast("bigint").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, root, "pages")
+    texts = pages.select("page_id", "url", html_text.main_text_column(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text"))
+
+
+def target_likeness(spark: SparkSession, root: str) -> DataFrame:
+    """How much closer every document is to those labelled as good than to all documents.
+
+    Negative differences are closer. Every document is counted and scored.
+    """
+    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    flagged = docs.join(good.withColumn("good", F.lit(True)), "doc_id", "left")
+    score = lm_score.loss_difference_column(flagged, F.col("good"))
+    return docs.select("doc_id", score.alias("score")).select("doc_id", "score.*")
