@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewatch.llm import exact_dedup, html_text, language, lm_score, packing, quality, shards, simhash
+from slopewatch.llm import exact_dedup, html_text, language, lm_score, packing, piece_bpe, quality, shards, simhash
 from slopewatch.sources.tables import read_table
 
 # Documents with at least this quality score count as good.
@@ -90,3 +90,18 @@ def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     flagged = docs.join(good.withColumn("good", F.lit(True)), "doc_id", "left")
     score = lm_score.loss_difference_column(flagged, F.col("good"))
     return docs.select("doc_id", score.alias("score")).select("doc_id", "score.*")
+
+
+def piece_ids(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every document encoded with a SentencePiece model and decoded again.
+
+    ``folder`` holds the model, by default the folder that TOKENIZER_DIR names.
+    """
+    model = Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    encoded = read_table(spark, root, "documents").select("doc_id", piece_bpe.encode_column(F.col("text"), model).alias("pieces"))
+    return encoded.select(
+        "doc_id",
+        "pieces.n_tokens",
+        "pieces.ids_crc32",
+        F.sha2(piece_bpe.decode_column(F.col("pieces.ids"), model), 256).alias("decoded_sha256"),
+    )
