@@ -8,7 +8,7 @@ pandas UDF around the standard-library resolver.
 
 from __future__ import annotations
 
-import os
+from html import unescape
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -16,25 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from slopewatch.sources.files import write_files
 from slopewatch.sources.tables import read_table
 
 # Suffixes that count as image links (case-sensitive), as a regular expression.
 IMAGE_SUFFIX = r"\.(jpg|png|jpeg)$"
-_COMMENT = r"(?s)<!--.*?-->"
-_SCRIPT = r"(?is)<script\b.*?</script\s*>"
-_HREF = r"""(?is)<a\s[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+# Comments and scripts, whichever starts first; one that never ends hides the rest of the page.
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
+_VALUE = r"""("[^"]*"|'[^']*'|[^\s"'>]+)"""
+# An anchor's first href, after whole attributes of other names.
+_HREF = rf"""(?is)<a(?:\s+(?!href\s*=)[^\s=>"']+(?:\s*=\s*{_VALUE})?)*\s+href\s*=\s*{_VALUE}"""
 
 
 @F.pandas_udf(StringType())
 def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
-    """Resolve ``href`` against ``base`` as a browser resolves a relative reference."""
-    return pd.Series([None if b is None or h is None else urljoin(b, h) for b, h in zip(base, href)])
+    """Resolve ``href``, as written in the page, against ``base`` as a browser does."""
+    return pd.Series([None if b is None or h is None else urljoin(b, unescape(h).strip()) for b, h in zip(base, href)])
 
 
 def image_links(pages: DataFrame) -> DataFrame:
     """Per page: the array of image hrefs in document order, outside comments and scripts."""
-    visible = F.regexp_replace(F.regexp_replace(F.col("html"), _COMMENT, ""), _SCRIPT, "")
-    raw = F.regexp_extract_all(visible, F.lit(_HREF), 1)
+    visible = F.regexp_replace(F.col("html"), _HIDDEN, "")
+    raw = F.regexp_extract_all(visible, F.lit(_HREF), 2)
     hrefs = F.transform(raw, lambda h: F.regexp_replace(h, r"""^["']|["']$""", ""))
     return pages.select(
         "camera_id", "folder", "url", F.filter(hrefs, lambda h: h.rlike(IMAGE_SUFFIX)).alias("links")
@@ -71,19 +74,8 @@ def latest_images(pages: DataFrame, images: DataFrame) -> DataFrame:
 
 
 def store_images(chosen: DataFrame, root: str) -> None:
-    """Write each chosen image under ``root/stored_name`` from the executors (shared file system)."""
-    base = root.rstrip("/")
-
-    def write_partition(rows):
-        for r in rows:
-            if r["content"] is None:
-                continue
-            target = os.path.join(base, r["stored_name"])
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            with open(target, "wb") as fh:
-                fh.write(bytes(r["content"]))
-
-    chosen.select("stored_name", "content").foreachPartition(write_partition)
+    """Store each chosen image under ``root/stored_name``, on the file system that ``root`` names."""
+    write_files(chosen.where("content is not null"), root, "stored_name", "content")
 
 
 def q_image_links(spark: SparkSession, root: str) -> DataFrame:

@@ -21,13 +21,22 @@ RESULT_COLUMNS = [
 DEFAULT_RUN_TIME = _dt.datetime(2025, 3, 31, 0, 3, 20)
 
 
+SENSOR_COLUMNS = ["device_id", "sensor_type", "kind", "observation_num"]
+
+
+def one_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` of config rows, or of such rows joined to measures: that of the smallest device.
+
+    A key may be configured under several devices of which only some have
+    data, so a feed joins its measures first and picks afterwards.
+    """
+    order = [part for c in SENSOR_COLUMNS for part in (F.col(c).isNull(), F.col(c))]
+    return pick_first_by(rows, keys, order)
+
+
 def distinct_keys(config: DataFrame) -> DataFrame:
     """One config row per sensor key; a key configured twice keeps its smallest device."""
-    cols = ["device_id", "sensor_type", "kind", "observation_num"]
-    order = []
-    for c in cols:
-        order += [F.col(c).isNull(), F.col(c)]
-    return pick_first_by(config.select(*KEY, *cols), KEY, order, cols)
+    return one_per_key(config.select(*KEY, *SENSOR_COLUMNS), KEY)
 
 
 def result_rows(joined: DataFrame, value: Column, feed: str, source_ts: Column, run_time: _dt.datetime) -> DataFrame:

@@ -85,16 +85,22 @@ def _finish(spark: SparkSession, existing: DataFrame, batch: DataFrame, run_time
     """Upsert one run's batch and return the batch's keys as they stand afterwards.
 
     With ``results_out``, the touched slot dates are merged, landed under the
-    checkpoint folder and then written over their partitions of the store, so
-    the store may be the very table ``existing`` was read from. A store that
-    does not exist yet is created from all of ``existing``.
+    checkpoint folder and then written over their partitions of the store. A
+    store that does not exist yet is created from all of ``existing``; an
+    existing table without ``slot_date`` partitions is refused.
     """
     slots = [next_slot_py(run_time)]
     if not results_out:
         return apply_upserts(existing, batch, slots)
+    started = path_exists(spark, results_out)
+    if started and "slot_date" not in existing.columns:
+        raise ValueError(
+            f"{results_out} is not partitioned by slot_date, so a run cannot replace single dates in it. "
+            "Name a folder that does not exist yet: it starts with all rows of the results table."
+        )
     batch = materialize(batch, "feed-batch")
     # a new store starts as the whole existing table; later runs rewrite only the touched dates
-    dates = slots if path_exists(spark, results_out) else None
+    dates = slots if started else None
     merged = materialize(merged_partitions(existing, batch, dates), "results-merged")
     write_results(merged, results_out)
     # re-applying the batch to the merged rows is a no-op that yields the batch keys with source_ts

@@ -218,8 +218,8 @@ def select_logger_sensors(config: DataFrame) -> DataFrame:
 def results_rows(config: DataFrame, readings: DataFrame, run_time: _dt.datetime) -> DataFrame:
     """The logger feed's result rows for one run, from readings after ingest."""
     measures = newest_with_lag(readings)
-    sensors = feed_rows.distinct_keys(select_logger_sensors(config))
-    joined = sensors.join(measures, "device_id")
+    sensors = select_logger_sensors(config).select(*feed_rows.KEY, *feed_rows.SENSOR_COLUMNS)
+    joined = feed_rows.one_per_key(sensors.join(measures, "device_id"), feed_rows.KEY)
     return feed_rows.result_rows(joined, _kind_value(), FEED_LOGGER, F.col("ts"), run_time)
 
 
@@ -231,10 +231,8 @@ def results_replay(
         "device_id", "ts", "ch1", "ch3", F.col("prev_ch1").alias("p1"), F.col("prev_ch3").alias("p3"), "matched"
     )
     carried = carry_forward(history, ["device_id"], "ts", (), first_run, runs)
-    sensors = feed_rows.distinct_keys(select_logger_sensors(config)).select(
-        "site_id", "station_id", "sensor_id", "device_id", "kind"
-    )
-    j = sensors.join(carried, "device_id")
+    sensors = select_logger_sensors(config).select(*feed_rows.KEY, *feed_rows.SENSOR_COLUMNS)
+    j = feed_rows.one_per_key(sensors.join(carried, "device_id"), feed_rows.SLOT_KEY)
     return j.select("site_id", "station_id", "sensor_id", "slot", _kind_value().alias("value"), F.col("ts").alias("source_ts"))
 
 

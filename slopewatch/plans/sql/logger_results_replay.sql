@@ -13,10 +13,8 @@ WITH r AS (
          m.ts, m.ch1, m.ch3, m.p1, m.p3, m.matched
   FROM grid g ASOF JOIN m ON g.device_id = m.device_id AND g.run_time >= m.ts
 ), sensors AS (
-  SELECT site_id, station_id, sensor_id, device_id, kind FROM sensor_config
+  SELECT site_id, station_id, sensor_id, device_id, sensor_type, kind, observation_num FROM sensor_config
   WHERE kind IN ('TM', 'EM')
-  QUALIFY row_number() OVER (PARTITION BY site_id, station_id, sensor_id
-    ORDER BY device_id NULLS LAST, sensor_type NULLS LAST, kind NULLS LAST, observation_num NULLS LAST) = 1
 ), v AS (
   SELECT s.site_id, s.station_id, s.sensor_id, c.slot, s.kind, c.ts,
          c.ch1 AS x, c.ch3 AS y,
@@ -24,6 +22,8 @@ WITH r AS (
          CASE WHEN c.matched THEN c.p1 ELSE CAST(0 AS DECIMAL(18, 5)) END AS px,
          CASE WHEN c.matched THEN c.p3 ELSE CAST(0 AS DECIMAL(18, 5)) END AS py
   FROM sensors s JOIN carried c ON c.device_id = s.device_id
+  QUALIFY row_number() OVER (PARTITION BY s.site_id, s.station_id, s.sensor_id, c.slot
+    ORDER BY s.device_id NULLS LAST, s.sensor_type NULLS LAST, s.kind NULLS LAST, s.observation_num NULLS LAST) = 1
 )
 SELECT site_id, station_id, sensor_id, slot,
        CASE WHEN kind = 'EM' THEN

@@ -224,7 +224,7 @@ def select_telemetry_sensors(config: DataFrame) -> DataFrame:
 
 def results_rows(config: DataFrame, current: DataFrame, history: DataFrame, run_time: _dt.datetime) -> DataFrame:
     """The telemetry feed's result rows for one run: EM, TM and GW sensors with a channel."""
-    sensors = feed_rows.distinct_keys(select_telemetry_sensors(config))
+    sensors = select_telemetry_sensors(config).select(*feed_rows.KEY, *feed_rows.SENSOR_COLUMNS)
     em = extension_latest(current, history).select(
         "device_id", F.lit("EM").alias("kind"), F.col("ts").alias("source_ts"),
         pack_fields([num_text(F.col(c)) for c in ("v", "p", "change")]).alias("value"),
@@ -238,7 +238,7 @@ def results_rows(config: DataFrame, current: DataFrame, history: DataFrame, run_
         pack_fields([num_text(F.col(c)) for c in ("level", "relative")]).alias("value"),
     )
     measures = em.unionByName(tm).unionByName(gw)
-    joined = sensors.join(measures, ["device_id", "kind"])
+    joined = feed_rows.one_per_key(sensors.join(measures, ["device_id", "kind"]), feed_rows.KEY)
     return feed_rows.result_rows(joined, F.col("value"), FEED_TELEMETRY, F.col("source_ts"), run_time)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +27,13 @@ def build_session(master: str | None = None, app_name: str = "slopewatch", extra
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs needing state require it.
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    Only a single-machine session (``local`` master) without the setting gets a
-    fresh private folder, since there every task sees the same disk.
+    Where that is not set, a folder in the warehouse, which all executors share
+    as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="slopewatch-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_intermediate").rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

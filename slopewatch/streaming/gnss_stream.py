@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from slopewatch.plans.gnss import daily_extremes, latest_summary, merge_daily_extremes, positions_of, summary_from_days
 from slopewatch.session import scratch_path
+from slopewatch.sources.tables import table_path
 
 POSITION_SCHEMA = "device_id string, ts timestamp_ntz, e double, n double, h double"
 
@@ -79,8 +80,9 @@ class GnssSummaryStream:
         store = spark.read.parquet(self.positions).where(F.col("batch_id") <= batch_id)
 
         def read_days(needed: DataFrame) -> DataFrame:
-            # a semi-join on the day partition column lets the scan skip other days
-            return store.join(needed, ["device_id", "day"], "left_semi")
+            # literal days let the scan skip all other partitions; there are at most as many as calendar days
+            days_read = [r.day for r in needed.select("day").distinct().collect()]
+            return store.where(F.col("day").isin(days_read)).join(needed, ["device_id", "day"], "left_semi")
 
         fresh = summary_from_days(days.join(touched, "device_id", "left_semi"), read_days)
         previous_ids = [i for i in _batch_dirs(spark, self.summary) if i < batch_id]
@@ -94,22 +96,20 @@ class GnssSummaryStream:
         return spark.read.parquet(f"{self.summary}/batch_id={ids[-1]}") if ids else None
 
 
-def table_stream(spark: SparkSession, schema: str, folder: str, name_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` (optionally only names matching ``name_glob``)."""
+def table_stream(spark: SparkSession, schema: str, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over a Parquet table: a folder of part files, or a single file."""
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Spark takes a plain path to be a folder, and a pattern for either; this one matches only the path itself
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def run_stream(spark: SparkSession, folder: str, state_root: str, name_glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume every position file now available in ``folder``; return the summary."""
+def run_stream(spark: SparkSession, path: str, state_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume every position file now available at ``path``; return the summary."""
     state = GnssSummaryStream(state_root)
-    stream = table_stream(spark, POSITION_SCHEMA, folder, name_glob, max_files_per_trigger)
+    stream = table_stream(spark, POSITION_SCHEMA, path, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(state.process_batch)
         .option("checkpointLocation", state.checkpoint)
@@ -126,5 +126,5 @@ def run_stream(spark: SparkSession, folder: str, state_root: str, name_glob: str
 def stream_latest_summary(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     """The GNSS latest summary built by streaming the positions table of ``root``."""
     state_root = state_root or scratch_path(spark, "gnss-summary-stream")
-    out = run_stream(spark, root.rstrip("/"), state_root, name_glob="gnss_positions.parquet")
+    out = run_stream(spark, table_path(root, "gnss_positions"), state_root)
     return out.select(*[F.col(c) for c in out.columns])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from slopewatch.plans.logger import READING_COLUMNS, new_readings
 from slopewatch.session import scratch_path
 from slopewatch.sources import logger_csv
+from slopewatch.sources.tables import read_table, table_path
 from slopewatch.streaming.gnss_stream import _batch_dirs, table_stream
 
 LANDING_SCHEMA = "file_name string, fetched_at timestamp_ntz, body string"
@@ -62,12 +63,11 @@ class LoggerIngestStream:
 
 
 def run_stream(
-    spark: SparkSession, folder: str, state: LoggerIngestStream, name_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, path: str, state: LoggerIngestStream, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Ingest every landing file now available in ``folder``; return all appended rows."""
+    """Ingest every landing file now available at ``path``; return all appended rows."""
     query = (
-        table_stream(spark, LANDING_SCHEMA, folder, name_glob, max_files_per_trigger)
+        table_stream(spark, LANDING_SCHEMA, path, max_files_per_trigger)
         .writeStream.foreachBatch(state.process_batch)
         .option("checkpointLocation", state.checkpoint)
         .trigger(availableNow=True)
@@ -79,10 +79,9 @@ def run_stream(
 
 def stream_ingest(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     """Rows appended by streaming the landed logger files of ``root`` into its readings."""
-    base = root.rstrip("/")
     state = LoggerIngestStream(
         state_root or scratch_path(spark, "logger-ingest-stream"),
-        spark.read.parquet(f"{base}/logger_readings.parquet"),
-        spark.read.parquet(f"{base}/logger_manifest.parquet"),
+        read_table(spark, root, "logger_readings"),
+        read_table(spark, root, "logger_manifest"),
     )
-    return run_stream(spark, base, state, name_glob="logger_files.parquet")
+    return run_stream(spark, table_path(root, "logger_files"), state)
