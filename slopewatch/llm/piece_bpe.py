@@ -25,7 +25,7 @@ SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Longer words are merged one by one; this many words are remembered per process.
-LONG, REMEMBERED = 48, 1 << 20
+LONG, REMEMBERED = 48, 1 << 17
 NONE = -np.inf
 
 
@@ -150,10 +150,11 @@ class PieceBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         split = [_WORDS.findall(self.model.normalize(t)) if t else [] for t in texts]
-        if len(self.words) > REMEMBERED:
-            self.words = {}
+        needed = set().union(*split)
+        if len(self.words) > REMEMBERED:  # frequent words are in most calls and so are not merged again
+            self.words = {w: self.words[w] for w in needed & self.words.keys()}
         by_length: dict[int, list[str]] = {}
-        for word in set().union(*split) - self.words.keys():
+        for word in needed - self.words.keys():
             by_length.setdefault(len(word), []).append(word)
         for length, words in by_length.items():
             merged = self._merge_together(words) if length <= LONG else map(self._merge_alone, words)
@@ -172,7 +173,7 @@ def loaded(model: bytes) -> PieceBpe:
     return PieceBpe(model)
 
 
-def encode_column(text: Column, model: bytes, texts_at_once: int = 500) -> Column:
+def encode_column(text: Column, model: bytes, texts_at_once: int = 250) -> Column:
     """``ids`` of the whole text (binary, little-endian unsigned 32-bit numbers), ``n_tokens`` and ``ids_crc32``.
 
     The ids are those of the model's own encoder. Null counts as empty and has
