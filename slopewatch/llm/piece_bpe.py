@@ -30,7 +30,7 @@ NONE = -np.inf
 
 
 class PieceBpe:
-    """The encoder and decoder of one serialised model."""
+    """The encoder of one serialised model."""
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -43,8 +43,6 @@ class PieceBpe:
         self.bytes = {int(self.model.id_to_piece(i)[3:-1], 16): i for i in ids if self.model.is_byte(i)}
         self.unknown = self.model.unk_id()
         self.ascii = np.array([self.bytes.get(b, self.unknown) for b in range(128)])
-        codes = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
-        self.texts = [codes.get(i, b"") for i in ids]
         pieces = list(self.ids)
         hashes = np.concatenate([self._prefixes(np.array([[ord(c) for c in p]]))[0, -1:] for p in pieces])
         order = np.argsort(hashes)
@@ -161,10 +159,25 @@ class PieceBpe:
             self.words.update(zip(words, merged))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
-    def decode(self, ids: bytes) -> str:
-        """The text of encoded ids, without the space that encoding puts in front."""
-        data = b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        return data.removeprefix(b" ").decode("utf-8", "replace")
+
+@cache
+def piece_texts(model: bytes) -> list[bytes]:
+    """What each id of a serialised model stands for, in UTF-8; control pieces stand for nothing."""
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def text(i: int) -> bytes:
+        piece = pieces.id_to_piece(i)
+        if pieces.is_byte(i):
+            return bytes([int(piece[3:-1], 16)])
+        return b"" if pieces.is_control(i) or pieces.is_unknown(i) else piece.replace(SPACE, " ").encode()
+
+    return [text(i) for i in range(pieces.get_piece_size())]
+
+
+def decode(ids: bytes, texts: list[bytes]) -> str:
+    """The text of encoded ids, without the space that encoding puts in front."""
+    data = b"".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    return data.removeprefix(b" ").decode("utf-8", "replace")
 
 
 @cache
@@ -196,8 +209,9 @@ def decode_column(ids: Column, model: bytes) -> Column:
     """The text of each row's ids; null stays null."""
 
     @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        texts = piece_texts(model)
         for batch in batches:
-            yield batch.map(loaded(model).decode, na_action="ignore")
+            yield batch.map(lambda i: decode(i, texts), na_action="ignore")
 
-    return decode(ids)
+    return decoded(ids)
