@@ -415,6 +415,20 @@ def results_replay(
     )
 
 
+def velocity_trend(positions: DataFrame) -> DataFrame:
+    """Per device, the slopes in millimetres per day of the lines through its daily trimmed means.
+
+    Days weigh equally, and gaps between them keep their length. Devices need
+    two days on which all three axes have a mean.
+    """
+    axes = ["e", "n", "h"]
+    daily = daily_trimmed_mean(positions).dropna(subset=[f"mean_{a}" for a in axes])
+    date = F.date_diff("day", F.lit("2000-01-01").cast("date"))
+    slopes = [(F.regr_slope(f"mean_{a}", date) * 1000).alias(f"v_{a}") for a in axes]
+    span = [F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")]
+    return daily.groupBy("device_id").agg(*span, *slopes).where("days > 1")
+
+
 # ---- entry points over a table folder -------------------------------------------------------
 
 
@@ -430,6 +444,10 @@ def q_daily_trimmed_mean(spark: SparkSession, root: str) -> DataFrame:
     return daily_trimmed_mean(read_table(spark, root, "gnss_positions"))
 
 
+def q_velocity_trend(spark: SparkSession, root: str) -> DataFrame:
+    return velocity_trend(read_table(spark, root, "gnss_positions"))
+
+
 def q_movement_history(spark: SparkSession, root: str) -> DataFrame:
     return movement_history(read_table(spark, root, "gnss_positions"))
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slopewatch.functions.packing import is_empty_value, parse_remark, remark_feed
 from slopewatch.functions.timefmt import SLOT_MINUTES, epoch_micros, ntz_literal, whole_minutes_between
+from slopewatch.operators.ranking import pick_first_by
 from slopewatch.plans.feed_rows import DEFAULT_RUN_TIME, KEY, RESULT_COLUMNS, SLOT_KEY
 from slopewatch.sources.tables import read_table
 
@@ -199,6 +200,38 @@ def global_latest_slot_rows(results: DataFrame) -> DataFrame:
     )
 
 
+def daily_top_movers(results: DataFrame) -> DataFrame:
+    """Per site, day and sensor type, the stored result with the largest 24-hour movement.
+
+    Movement is the planar distance of GNSS sensors, the change of
+    extensometers and the larger of both changes of tiltmeters. Values that are
+    not exactly the type's numbers are left out. Ties go to the earliest slot,
+    then to the smallest station and sensor.
+    """
+    fields = F.split("value", " ")
+
+    def size(i: int) -> Column:
+        return F.abs(F.get(fields, i - 1).try_cast("double"))
+
+    numbers = {"GPSForecast3db": 10, "ExtensoMeter": 3, "BiTiltMeter": 6}
+    movement = (
+        F.when(F.col("sensor_type") == "GPSForecast3db", F.get(fields, 4).try_cast("double"))
+        .when(F.col("sensor_type") == "ExtensoMeter", size(3))
+        .otherwise(F.greatest(size(5), size(6)))
+    )
+    number = r"-?[0-9]+(\.[0-9]+)?"
+    usable = F.lit(False)
+    for kind, n in numbers.items():
+        usable |= (F.col("sensor_type") == kind) & F.col("value").rlike(rf"\A{number}( {number}){{{n - 1}}}\z")
+    moved = results.where(usable & F.col("slot").isNotNull()).select(
+        "site_id", F.to_date("slot").alias("day"), "sensor_type", "station_id", "sensor_id", "slot", movement.alias("movement")
+    )
+    ties = [part for c in ("slot", "station_id", "sensor_id") for part in (F.col(c).isNull(), F.col(c))]
+    return pick_first_by(
+        moved, ["site_id", "day", "sensor_type"], [-F.col("movement"), *ties], ["station_id", "sensor_id", "slot", "movement"]
+    )
+
+
 # ---- entry points over a table folder -------------------------------------------------------
 
 
@@ -206,6 +239,10 @@ def _results(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "results")
 
 
+def q_daily_top_movers(spark: SparkSession, root: str) -> DataFrame:
+    return daily_top_movers(read_table(spark, root, "results"))
+
+
 def q_health_board(spark: SparkSession, root: str) -> DataFrame:
     return health_board(_results(spark, root), DEFAULT_RUN_TIME)
 
