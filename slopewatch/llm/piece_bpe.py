@@ -25,7 +25,7 @@ SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Longer words are merged one by one; this many words are remembered per process.
-LONG, REMEMBERED = 48, 1 << 17
+LONG, REMEMBERED = 48, 1 << 16
 NONE = -np.inf
 
 
@@ -197,10 +197,10 @@ def encode_column(text: Column, model: bytes, texts_at_once: int = 250) -> Colum
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = loaded(model)
         for batch in batches:
-            texts = batch.tolist()
-            parts = [encoder.encode(texts[i : i + texts_at_once]) for i in range(0, len(texts), texts_at_once)]
-            ids = [i for part in parts for i in part]
-            yield pd.DataFrame({"ids": ids, "n_tokens": [len(i) // 4 for i in ids], "ids_crc32": list(map(zlib.crc32, ids))})
+            for at in range(0, len(batch), texts_at_once):
+                ids = encoder.encode(batch.iloc[at : at + texts_at_once].tolist())
+                sizes, sums = [len(i) // 4 for i in ids], [zlib.crc32(i) for i in ids]
+                yield pd.DataFrame({"ids": ids, "n_tokens": sizes, "ids_crc32": sums})
 
     return encode(F.coalesce(text, F.lit("")))
 
