@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopewatch.functions.packing import provenance_remark
-from slopewatch.functions.timefmt import fetch_text, next_slot, next_slot_py, ntz_literal, slot_text
+from slopewatch.functions.timefmt import fetch_text, next_slot, ntz_literal, run_time_of, slot_text
 from slopewatch.operators.ranking import pick_first_by
 
 KEY = ["site_id", "station_id", "sensor_id"]
 SLOT_KEY = [*KEY, "slot"]
+REPLAY_COLUMNS = [*SLOT_KEY, "value", "source_ts"]
 RESULT_COLUMNS = [
     "site_id", "station_id", "sensor_id", "sensor_type", "kind", "slot", "slot_text", "fetched_at",
     "observation_num", "sensor_status", "value", "remark", "cgi_data",
@@ -21,7 +22,8 @@ RESULT_COLUMNS = [
 DEFAULT_RUN_TIME = _dt.datetime(2025, 3, 31, 0, 3, 20)
 
 
-SENSOR_COLUMNS = ["device_id", "sensor_type", "kind", "observation_num"]
+# In this order they decide which of several config rows of a sensor counts.
+SENSOR_COLUMNS = ["device_id", "kind", "sensor_type", "observation_num"]
 
 
 def one_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -39,9 +41,9 @@ def distinct_keys(config: DataFrame) -> DataFrame:
     return one_per_key(config.select(*KEY, *SENSOR_COLUMNS), KEY)
 
 
-def result_rows(joined: DataFrame, value: Column, feed: str, source_ts: Column, run_time: _dt.datetime) -> DataFrame:
-    """Result rows of one run from config keys joined to their measures."""
-    r = ntz_literal(run_time)
+def result_rows(joined: DataFrame, value: Column, feed: str, source_ts: Column, run_time: _dt.datetime | Column) -> DataFrame:
+    """Result rows of one run, or of each row's own run, from config keys joined to their measures."""
+    r = run_time if isinstance(run_time, Column) else ntz_literal(run_time)
     return joined.select(
         "site_id",
         "station_id",
@@ -60,10 +62,7 @@ def result_rows(joined: DataFrame, value: Column, feed: str, source_ts: Column,
     )
 
 
-def slot_grid(keys: DataFrame, first_run: _dt.datetime, runs: int, step_minutes: int = 10) -> DataFrame:
-    """Every key repeated for every run slot of the span (generated per key, no join)."""
-    first_slot = next_slot_py(first_run, step_minutes)
-    offsets = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("_k")
-    return keys.select("*", offsets).withColumn(
-        "slot", ntz_literal(first_slot) + F.make_dt_interval(F.lit(0), F.lit(0), (F.col("_k") * step_minutes).cast("int"))
-    ).drop("_k")
+def run_grid(keys: DataFrame, first_run: _dt.datetime, runs: int) -> DataFrame:
+    """Every key repeated for every run of the span (generated per key, no join)."""
+    grid = keys.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(runs - 1).cast("bigint"))).alias("run_k"))
+    return grid.withColumn("run_time", run_time_of("run_k", first_run))

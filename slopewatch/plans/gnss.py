@@ -392,7 +392,7 @@ def results_rows(config: DataFrame, positions: DataFrame, run_time: _dt.datetime
     return feed_rows.result_rows(joined, value, FEED_GNSS, F.col("ts"), run_time)
 
 
-def results_replay(
+def replay_rows(
     config: DataFrame, positions: DataFrame, first_run: _dt.datetime = DEFAULT_FIRST_RUN, runs: int = DEFAULT_RUNS,
     trim: int = TRIM,
 ) -> DataFrame:
@@ -407,12 +407,18 @@ def results_replay(
         "_present", F.lit(True)
     )
     value = packed_value(F.col("_present").isNotNull(), F.col("lookback_ts").isNotNull())
-    per_device = carried.select("device_id", "slot", value.alias("value"), F.col("ts").alias("source_ts"))
-    sensors = feed_rows.distinct_keys(select_gnss_sensors(config)).select("site_id", "station_id", "sensor_id", "device_id")
-    grid = feed_rows.slot_grid(sensors, first_run, runs)
-    return grid.join(per_device, ["device_id", "slot"], "left").select(
-        "site_id", "station_id", "sensor_id", "slot", "value", "source_ts"
-    )
+    per_device = carried.select("device_id", "run_k", value.alias("value"), "ts")
+    grid = feed_rows.run_grid(feed_rows.distinct_keys(select_gnss_sensors(config)), first_run, runs)
+    joined = grid.join(per_device, ["device_id", "run_k"], "left")
+    return feed_rows.result_rows(joined, F.col("value"), FEED_GNSS, F.col("ts"), F.col("run_time"))
+
+
+def results_replay(
+    config: DataFrame, positions: DataFrame, first_run: _dt.datetime = DEFAULT_FIRST_RUN, runs: int = DEFAULT_RUNS,
+    trim: int = TRIM,
+) -> DataFrame:
+    """Value and source time of the rows of ``replay_rows``."""
+    return replay_rows(config, positions, first_run, runs, trim).select(*feed_rows.REPLAY_COLUMNS)
 
 
 def velocity_trend(positions: DataFrame) -> DataFrame:

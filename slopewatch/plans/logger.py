@@ -223,7 +223,7 @@ def results_rows(config: DataFrame, readings: DataFrame, run_time: _dt.datetime)
     return feed_rows.result_rows(joined, _kind_value(), FEED_LOGGER, F.col("ts"), run_time)
 
 
-def results_replay(
+def replay_rows(
     config: DataFrame, readings: DataFrame, first_run: _dt.datetime = DEFAULT_FIRST_RUN, runs: int = DEFAULT_RUNS
 ) -> DataFrame:
     """The logger feed's result rows for every run of the span from stored readings."""
@@ -232,8 +232,15 @@ def results_replay(
     )
     carried = carry_forward(history, ["device_id"], "ts", (), first_run, runs)
     sensors = select_logger_sensors(config).select(*feed_rows.KEY, *feed_rows.SENSOR_COLUMNS)
-    j = feed_rows.one_per_key(sensors.join(carried, "device_id"), feed_rows.SLOT_KEY)
-    return j.select("site_id", "station_id", "sensor_id", "slot", _kind_value().alias("value"), F.col("ts").alias("source_ts"))
+    joined = feed_rows.one_per_key(sensors.join(carried, "device_id"), feed_rows.SLOT_KEY)
+    return feed_rows.result_rows(joined, _kind_value(), FEED_LOGGER, F.col("ts"), F.col("run_time"))
+
+
+def results_replay(
+    config: DataFrame, readings: DataFrame, first_run: _dt.datetime = DEFAULT_FIRST_RUN, runs: int = DEFAULT_RUNS
+) -> DataFrame:
+    """Value and source time of the rows of ``replay_rows``."""
+    return replay_rows(config, readings, first_run, runs).select(*feed_rows.REPLAY_COLUMNS)
 
 
 def file_inventory(files: DataFrame, manifest: DataFrame, stored: DataFrame) -> DataFrame:

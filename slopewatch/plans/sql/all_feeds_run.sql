@@ -38,7 +38,7 @@ WITH g AS (
     SELECT site_id, station_id, sensor_id, device_id, sensor_type, kind, observation_num FROM sensor_config
     WHERE enabled = 'Y' AND sensor_type = 'GPSForecast3db'
     QUALIFY row_number() OVER (PARTITION BY site_id, station_id, sensor_id
-      ORDER BY device_id NULLS LAST, sensor_type NULLS LAST, kind NULLS LAST, observation_num NULLS LAST) = 1
+      ORDER BY device_id NULLS LAST, kind NULLS LAST, sensor_type NULLS LAST, observation_num NULLS LAST) = 1
   ), batch AS (
     SELECT s.site_id, s.station_id, s.sensor_id, s.sensor_type, s.kind,
            TIMESTAMP '2025-03-31 00:10:00' AS slot, '2025-03-31 00:10:00' AS slot_text, '2025-03-31T00:03:20' AS fetched_at,
@@ -154,7 +154,7 @@ WITH g AS (
            '' AS cgi_data, j.ts AS source_ts
     FROM sensors s JOIN j ON j.device_id = s.device_id
     QUALIFY row_number() OVER (PARTITION BY s.site_id, s.station_id, s.sensor_id
-      ORDER BY s.device_id NULLS LAST, s.sensor_type NULLS LAST, s.kind NULLS LAST, s.observation_num NULLS LAST) = 1
+      ORDER BY s.device_id NULLS LAST, s.kind NULLS LAST, s.sensor_type NULLS LAST, s.observation_num NULLS LAST) = 1
   ), stored AS (
     SELECT * FROM results WHERE slot = TIMESTAMP '2025-03-31 00:10:00'
     QUALIFY row_number() OVER (PARTITION BY site_id, station_id, sensor_id
@@ -240,7 +240,7 @@ WITH g AS (
            '' AS cgi_data, m.source_ts
     FROM sensors s JOIN measures m ON m.device_id = s.device_id AND m.kind = s.kind
     QUALIFY row_number() OVER (PARTITION BY s.site_id, s.station_id, s.sensor_id
-      ORDER BY s.device_id NULLS LAST, s.sensor_type NULLS LAST, s.kind NULLS LAST, s.observation_num NULLS LAST) = 1
+      ORDER BY s.device_id NULLS LAST, s.kind NULLS LAST, s.sensor_type NULLS LAST, s.observation_num NULLS LAST) = 1
   ), stored AS (
     SELECT * FROM results WHERE slot = TIMESTAMP '2025-03-31 00:10:00'
     QUALIFY row_number() OVER (PARTITION BY site_id, station_id, sensor_id

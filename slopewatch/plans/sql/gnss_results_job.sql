@@ -37,7 +37,7 @@ WITH r AS (
   SELECT site_id, station_id, sensor_id, device_id, sensor_type, kind, observation_num FROM sensor_config
   WHERE enabled = 'Y' AND sensor_type = 'GPSForecast3db'
   QUALIFY row_number() OVER (PARTITION BY site_id, station_id, sensor_id
-    ORDER BY device_id NULLS LAST, sensor_type NULLS LAST, kind NULLS LAST, observation_num NULLS LAST) = 1
+    ORDER BY device_id NULLS LAST, kind NULLS LAST, sensor_type NULLS LAST, observation_num NULLS LAST) = 1
 ), batch AS (
   SELECT s.site_id, s.station_id, s.sensor_id, s.sensor_type, s.kind,
          TIMESTAMP '2025-03-31 00:10:00' AS slot, '2025-03-31 00:10:00' AS slot_text, '2025-03-31T00:03:20' AS fetched_at,

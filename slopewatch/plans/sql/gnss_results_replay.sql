@@ -37,7 +37,7 @@ WITH r AS (
   SELECT site_id, station_id, sensor_id, device_id FROM sensor_config
   WHERE enabled = 'Y' AND sensor_type = 'GPSForecast3db'
   QUALIFY row_number() OVER (PARTITION BY site_id, station_id, sensor_id
-    ORDER BY device_id NULLS LAST, sensor_type NULLS LAST, kind NULLS LAST, observation_num NULLS LAST) = 1
+    ORDER BY device_id NULLS LAST, kind NULLS LAST, sensor_type NULLS LAST, observation_num NULLS LAST) = 1
 ), grid AS (
   SELECT d.device_id, runs.run_time FROM (SELECT DISTINCT device_id FROM r) d CROSS JOIN runs
 ), carried AS (

@@ -80,7 +80,7 @@ WITH f AS (
          '' AS cgi_data, j.ts AS source_ts
   FROM sensors s JOIN j ON j.device_id = s.device_id
   QUALIFY row_number() OVER (PARTITION BY s.site_id, s.station_id, s.sensor_id
-    ORDER BY s.device_id NULLS LAST, s.sensor_type NULLS LAST, s.kind NULLS LAST, s.observation_num NULLS LAST) = 1
+    ORDER BY s.device_id NULLS LAST, s.kind NULLS LAST, s.sensor_type NULLS LAST, s.observation_num NULLS LAST) = 1
 ), stored AS (
   SELECT * FROM results WHERE slot = TIMESTAMP '2025-03-31 00:10:00'
   QUALIFY row_number() OVER (PARTITION BY site_id, station_id, sensor_id

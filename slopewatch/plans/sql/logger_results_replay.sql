@@ -23,7 +23,7 @@ WITH r AS (
          CASE WHEN c.matched THEN c.p3 ELSE CAST(0 AS DECIMAL(18, 5)) END AS py
   FROM sensors s JOIN carried c ON c.device_id = s.device_id
   QUALIFY row_number() OVER (PARTITION BY s.site_id, s.station_id, s.sensor_id, c.slot
-    ORDER BY s.device_id NULLS LAST, s.sensor_type NULLS LAST, s.kind NULLS LAST, s.observation_num NULLS LAST) = 1
+    ORDER BY s.device_id NULLS LAST, s.kind NULLS LAST, s.sensor_type NULLS LAST, s.observation_num NULLS LAST) = 1
 )
 SELECT site_id, station_id, sensor_id, slot,
        CASE WHEN kind = 'EM' THEN

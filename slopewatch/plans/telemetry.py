@@ -33,6 +33,8 @@ UNNAMED = ("", "False")
 CH = "decimal(18,5)"
 ARCSEC_PER_DEGREE = 3600
 LOOKBACK_HOURS = 24
+# Channels 1 to 4 of a device are in the history table, the others in its upper part.
+CHANNELS = 10
 
 
 def chosen_channels(current: DataFrame, titles: tuple[str, ...]) -> DataFrame:
@@ -59,16 +61,20 @@ def _lookback(probes: DataFrame, history: DataFrame, column: str, out: str) -> D
     ).drop("_target")
 
 
+def _extension_fields(v: Column, matched: Column, back: Column) -> list[Column]:
+    """Reading, the one 24 hours older (the reading itself without such a row) and the change."""
+    p = F.when(matched, back.cast(CH)).otherwise(v)
+    return [v, p, (v - p).cast(CH)]
+
+
 def extension_latest(current: DataFrame, history: DataFrame) -> DataFrame:
     """Per device: the extension channel's reading, its as-of value 24 hours older and the change."""
     chosen = chosen_channels(current, (TITLE_EXTENSION,))
     looked = _lookback(chosen, history, "ch1", "lb")
     matched = F.col("lb").isNotNull()
-    v = F.col("reading")
-    p = F.when(matched, F.col("lb.hv").cast(CH)).otherwise(v)
+    v, p, change = _extension_fields(F.col("reading"), matched, F.col("lb.hv"))
     return looked.select(
-        "device_id", "channel", "ts", v.alias("v"), p.alias("p"),
-        (v - p).cast(CH).alias("change"), matched.alias("matched"),
+        "device_id", "channel", "ts", v.alias("v"), p.alias("p"), change.alias("change"), matched.alias("matched")
     )
 
 
@@ -76,6 +82,12 @@ def _arcsec(x: Column) -> Column:
     return (x * F.lit(ARCSEC_PER_DEGREE)).cast(CH)
 
 
+def _tilt_axis(present: Column, reading: Column, matched: Column, back: Column) -> tuple[Column, Column]:
+    """One axis in arc-seconds, now and 24 hours earlier; 0 for a missing axis or lookback row."""
+    zero = F.lit(0).cast(CH)
+    return F.when(present, _arcsec(reading)).otherwise(zero), F.when(present & matched, _arcsec(back)).otherwise(zero)
+
+
 def tilt_latest(current: DataFrame, history: DataFrame) -> DataFrame:
     """Per device with a tilt channel: X and Y in arc-seconds, as-of lookbacks and changes."""
     chosen = chosen_channels(current, (TITLE_TILT_X, TITLE_TILT_Y))
@@ -83,21 +95,10 @@ def tilt_latest(current: DataFrame, history: DataFrame) -> DataFrame:
     y = _lookback(chosen.where(F.col("title") == TITLE_TILT_Y), history, "ch3", "lb")
     axis_cols = ["device_id", "ts", "reading", "lb"]
     j = x.select(*axis_cols).alias("x").join(y.select(*axis_cols).alias("y"), "device_id", "full")
-    zero = F.lit(0).cast(CH)
     has_x = F.col("x.device_id").isNotNull()
     has_y = F.col("y.device_id").isNotNull()
-
-    def axis(a: str, present: Column):
-        value = F.when(present, _arcsec(F.col(f"{a}.reading"))).otherwise(zero)
-        back = (
-            F.when(~present, zero)
-            .when(F.col(f"{a}.lb").isNull(), zero)
-            .otherwise(_arcsec(F.col(f"{a}.lb.hv")))
-        )
-        return value, back
-
-    xv, px = axis("x", has_x)
-    yv, py = axis("y", has_y)
+    xv, px = _tilt_axis(has_x, F.col("x.reading"), F.col("x.lb").isNotNull(), F.col("x.lb.hv"))
+    yv, py = _tilt_axis(has_y, F.col("y.reading"), F.col("y.lb").isNotNull(), F.col("y.lb.hv"))
     return j.select(
         F.coalesce(F.col("x.device_id"), F.col("y.device_id")).alias("device_id"),
         F.least(F.col("x.ts"), F.col("y.ts")).alias("source_ts"),
@@ -242,6 +243,56 @@ def results_rows(config: DataFrame, current: DataFrame, history: DataFrame, run_
     return feed_rows.result_rows(joined, F.col("value"), FEED_TELEMETRY, F.col("source_ts"), run_time)
 
 
+def replay_rows(
+    config: DataFrame, current: DataFrame, history: DataFrame, history_upper: DataFrame,
+    first_run: _dt.datetime = DEFAULT_FIRST_RUN, runs: int = DEFAULT_RUNS,
+) -> DataFrame:
+    """The telemetry feed's result rows for every run of the span, from history.
+
+    A device's newest history row at a run stands in for its snapshot; the
+    snapshot itself only says which channel holds which measure, and gives the
+    offset and normal level. Measures are computed once per carried row.
+    """
+    lower = history.select("device_id", "ts", *[f"ch{i}" for i in range(1, 5)])
+    survivors = newest_per_run(lower, ["device_id"], "ts", ("ch1", "ch3"), first_run, runs)
+    upper = history_upper.select("device_id", "ts", *[f"ch{i}" for i in range(5, CHANNELS + 1)])
+    titles = {TITLE_EXTENSION: "em", TITLE_TILT_X: "x", TITLE_TILT_Y: "y", TITLE_GROUNDWATER: "gw"}
+    channels = chosen_channels(current, FEED_TITLES).groupBy("device_id").agg(
+        *[F.max(F.when(F.col("title") == t, F.struct("channel", "bp", "r"))).alias(name) for t, name in titles.items()]
+    )
+    rows = change_history(history, survivors).join(upper, ["device_id", "ts"], "left").join(channels, "device_id")
+
+    readings = F.array(*[F.col(f"ch{i}").cast(CH) for i in range(1, CHANNELS + 1)])
+    em, x, y, gw = [F.get(readings, F.col(f"{name}.channel") - 1) for name in titles.values()]
+    matched = F.col("prev_ts").isNotNull()
+    xv, px = _tilt_axis(F.col("x").isNotNull(), x, matched, F.col("prev_ch1"))
+    yv, py = _tilt_axis(F.col("y").isNotNull(), y, matched, F.col("prev_ch3"))
+    level = (gw - F.col("gw.bp")).cast(CH)
+    fields = {
+        "EM": (F.col("em").isNotNull(), _extension_fields(em, matched, F.col("prev_ch1"))),
+        "TM": (F.col("x").isNotNull() | F.col("y").isNotNull(), [xv, yv, px, py, (xv - px).cast(CH), (yv - py).cast(CH)]),
+        "GW": (F.col("gw").isNotNull(), [level, (level - F.col("gw.r")).cast(CH)]),
+    }
+    measures = [
+        F.when(present, F.struct(pack_fields([num_text(f) for f in parts]).alias("value"))).alias(kind)
+        for kind, (present, parts) in fields.items()
+    ]
+    carried = carry_forward(rows.select("device_id", "ts", "run_k", *measures), ["device_id"], "ts", (), first_run, runs)
+    measure = F.coalesce(*[F.when(F.col("kind") == kind, F.col(kind)) for kind in fields])
+    sensors = select_telemetry_sensors(config).select(*feed_rows.KEY, *feed_rows.SENSOR_COLUMNS)
+    joined = sensors.join(carried, "device_id").withColumn("measure", measure).where(F.col("measure").isNotNull())
+    joined = feed_rows.one_per_key(joined.drop(*fields), feed_rows.SLOT_KEY)
+    return feed_rows.result_rows(joined, F.col("measure.value"), FEED_TELEMETRY, F.col("ts"), F.col("run_time"))
+
+
+def results_replay(
+    config: DataFrame, current: DataFrame, history: DataFrame, history_upper: DataFrame,
+    first_run: _dt.datetime = DEFAULT_FIRST_RUN, runs: int = DEFAULT_RUNS,
+) -> DataFrame:
+    """Value and source time of the rows of ``replay_rows``."""
+    return replay_rows(config, current, history, history_upper, first_run, runs).select(*feed_rows.REPLAY_COLUMNS)
+
+
 # ---- entry points over a table folder -------------------------------------------------------
 
 
@@ -283,3 +334,8 @@ def q_replay_slots(spark: SparkSession, root: str) -> DataFrame:
 
 def q_snapshot_age(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_age(read_table(spark, root, "telemetry_current"), feed_rows.DEFAULT_RUN_TIME)
+
+
+def q_results_replay(spark: SparkSession, root: str) -> DataFrame:
+    upper = read_table(spark, root, "telemetry_history_upper")
+    return results_replay(read_table(spark, root, "sensor_config"), *_cur_hist(spark, root), upper)

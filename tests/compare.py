@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "sensor_config", "gnss_positions", "logger_manifest", "logger_files", "logger_readings",
-    "telemetry_current", "telemetry_history", "results", "report_files", "camera_pages", "camera_images",
+    "telemetry_current", "telemetry_history", "telemetry_history_upper", "results", "report_files", "camera_pages", "camera_images",
 )
 
 
