@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from slopewatch.functions.timefmt import next_slot_py, ntz_literal
 from slopewatch.plans import gnss, logger, telemetry
 from slopewatch.plans.feed_rows import DEFAULT_RUN_TIME, RESULT_COLUMNS
-from slopewatch.plans.results import upsert_compact, write_results
+from slopewatch.plans.results import require_slot_dates, upsert_compact, write_results
 from slopewatch.session import materialize, path_exists
 from slopewatch.sources import logger_csv
 from slopewatch.sources.tables import read_table, table_path
@@ -73,7 +73,7 @@ def merged_partitions(existing: DataFrame, batch_rows: DataFrame, slots: list[_d
     return upsert_compact(rows, ["_order", *FETCH_ORDER]).select(*RESULT_COLUMNS)
 
 
-def _stored_results(spark: SparkSession, root: str, results_out: str | None) -> DataFrame:
+def stored_results(spark: SparkSession, root: str, results_out: str | None) -> DataFrame:
     """The results a run upserts into: the store at ``results_out`` once it exists, else the folder's table."""
     if results_out and path_exists(spark, results_out):
         return spark.read.parquet(results_out)
@@ -93,11 +93,8 @@ def _finish(spark: SparkSession, existing: DataFrame, batch: DataFrame, run_time
     if not results_out:
         return apply_upserts(existing, batch, slots)
     started = path_exists(spark, results_out)
-    if started and "slot_date" not in existing.columns:
-        raise ValueError(
-            f"{results_out} is not partitioned by slot_date, so a run cannot replace single dates in it. "
-            "Name a folder that does not exist yet: it starts with all rows of the results table."
-        )
+    if started:
+        require_slot_dates(existing, results_out)
     batch = materialize(batch, "feed-batch")
     # a new store starts as the whole existing table; later runs rewrite only the touched dates
     dates = slots if started else None
@@ -111,7 +108,7 @@ def gnss_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RU
     """GNSS positions to one packed row per enabled GNSS sensor, upserted into results."""
     batch = gnss.results_rows(read_table(spark, root, "sensor_config"), read_table(spark, root, "gnss_positions"), run_time)
     batch = batch.withColumn("_order", F.lit(0))
-    return _finish(spark, _stored_results(spark, root, results_out), batch, run_time, results_out)
+    return _finish(spark, stored_results(spark, root, results_out), batch, run_time, results_out)
 
 
 def _stored_readings(spark: SparkSession, root: str, readings_out: str | None) -> DataFrame:
@@ -145,7 +142,7 @@ def logger_job(
         logger_csv.bad_lines(parsed).write.mode("append").parquet(quarantine_out)
     readings = logger.stored_after_ingest(stored, accepted)
     batch = logger.results_rows(read_table(spark, root, "sensor_config"), readings, run_time).withColumn("_order", F.lit(1))
-    return _finish(spark, _stored_results(spark, root, results_out), batch, run_time, results_out)
+    return _finish(spark, stored_results(spark, root, results_out), batch, run_time, results_out)
 
 
 def telemetry_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME, results_out: str | None = None) -> DataFrame:
@@ -156,7 +153,7 @@ def telemetry_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAU
         read_table(spark, root, "telemetry_history"),
         run_time,
     ).withColumn("_order", F.lit(2))
-    return _finish(spark, _stored_results(spark, root, results_out), batch, run_time, results_out)
+    return _finish(spark, stored_results(spark, root, results_out), batch, run_time, results_out)
 
 
 def all_feeds_batch(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME,
@@ -184,5 +181,5 @@ def all_feeds_run(
     if readings_out:
         logger.append_readings(inputs[1], readings_out)
     batch = all_feeds_batch(spark, root, run_time, inputs)
-    out = _finish(spark, _stored_results(spark, root, results_out), batch, run_time, results_out)
+    out = _finish(spark, stored_results(spark, root, results_out), batch, run_time, results_out)
     return out.select(*RESULT_COLUMNS)

@@ -11,6 +11,7 @@ from slopewatch.functions.packing import is_empty_value, parse_remark, remark_fe
 from slopewatch.functions.timefmt import SLOT_MINUTES, epoch_micros, ntz_literal, whole_minutes_between
 from slopewatch.operators.ranking import pick_first_by
 from slopewatch.plans.feed_rows import DEFAULT_RUN_TIME, KEY, RESULT_COLUMNS, SLOT_KEY
+from slopewatch.session import materialize, path_exists
 from slopewatch.sources.tables import read_table
 
 # Sensor types the legacy report and the archive backfill read: GNSS, tilt, extension.
@@ -91,15 +92,6 @@ def insert_ignore_compact(rows: DataFrame) -> DataFrame:
     return agg.select(*SLOT_KEY, *[F.col(f"_first.{c}").alias(c) for c in rest], (F.col("_n") - 1).alias("skipped"))
 
 
-def merge_into(existing: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into ``existing``: new keys insert whole rows, matched keys change
-    only value, fetched_at and remark. Existing rows sort before updates, updates keep their order."""
-    ex = existing.select(*RESULT_COLUMNS).withColumn("_batch", F.lit(0))
-    up = updates.select(*RESULT_COLUMNS).withColumn("_batch", F.lit(1))
-    merged = upsert_compact(ex.unionByName(up), ["_batch", "fetched_at", "value", "remark"])
-    return merged.select(*RESULT_COLUMNS)
-
-
 def write_results(merged: DataFrame, path: str) -> None:
     """Write a results table partitioned by slot date, replacing only the dates present."""
     (
@@ -111,6 +103,38 @@ def write_results(merged: DataFrame, path: str) -> None:
     )
 
 
+def require_slot_dates(store: DataFrame, path: str) -> None:
+    """Refuse an existing results table without ``slot_date`` partitions."""
+    if "slot_date" not in store.columns:
+        raise ValueError(
+            f"{path} is not partitioned by slot_date, so a run cannot replace single dates in it. "
+            "Name a folder that does not exist yet: it starts with all rows of the results table."
+        )
+
+
+def append_results(existing: DataFrame, new: DataFrame, path: str) -> None:
+    """Append rows with new keys to the results store at ``path``; stored rows are not rewritten.
+
+    ``existing`` is that store. Where there is none yet, it is first written from ``existing``.
+    """
+    if path_exists(existing.sparkSession, path):
+        require_slot_dates(existing, path)
+    else:
+        write_results(existing.select(*RESULT_COLUMNS), path)
+    rows = new.select(*RESULT_COLUMNS, F.to_date("slot").alias("slot_date"))
+    rows.write.mode("append").partitionBy("slot_date").parquet(path)
+
+
+def run_compact(results: DataFrame, path: str) -> None:
+    """Write ``results`` as a store at ``path`` in which each key occurs once.
+
+    ``path`` may be the store that ``results`` reads: the rows are landed first.
+    """
+    if path_exists(results.sparkSession, path):
+        require_slot_dates(results, path)
+    write_results(materialize(upsert_compact(results).drop("versions"), "results-compacted"), path)
+
+
 def daily_counts(results: DataFrame) -> DataFrame:
     """Per sensor and day: rows, distinct slots, empty values, off-grid slots and repeated keys."""
     per_slot = (

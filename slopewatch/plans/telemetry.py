@@ -136,10 +136,15 @@ def extension_legacy(current: DataFrame, history: DataFrame) -> DataFrame:
 
 def tilt_legacy(current: DataFrame, history: DataFrame) -> DataFrame:
     """Legacy tilt: X and Y paired per device, offsets subtracted, as-of changes, in arc-seconds."""
+    return _tilt_legacy(current, history).drop("channel")
+
+
+def _tilt_legacy(current: DataFrame, history: DataFrame) -> DataFrame:
+    """``tilt_legacy`` with the channel of its Y axis."""
     chosen = chosen_channels(_named(current), (TITLE_TILT_X, TITLE_TILT_Y))
     x = _lookback(chosen.where(F.col("title") == TITLE_TILT_X), history, "ch1", "lb")
     y = _lookback(chosen.where(F.col("title") == TITLE_TILT_Y), history, "ch3", "lb")
-    cols = ["device_id", "reading", "bp", "lb", "sensor_name"]
+    cols = ["device_id", "channel", "reading", "bp", "lb", "sensor_name"]
     j = x.select(*cols).alias("x").join(y.select(*cols).alias("y"), "device_id")
     zero = F.lit(0).cast(CH)
 
@@ -153,12 +158,24 @@ def tilt_legacy(current: DataFrame, history: DataFrame) -> DataFrame:
     yv, cy, dy = fields("y")
     value = pack_fields([num_text(c) for c in (xv, yv, cx, cy, dx, dy)])
     return j.select(
-        "device_id", F.col("y.sensor_name").alias("sensor_name"),
+        "device_id", F.col("y.channel").alias("channel"), F.col("y.sensor_name").alias("sensor_name"),
         xv.alias("x"), yv.alias("y"), cx.alias("cx"), cy.alias("cy"), dx.alias("dx"), dy.alias("dy"),
         value.alias("value"),
     )
 
 
+def legacy_values(current: DataFrame, history: DataFrame) -> DataFrame:
+    """Per sensor name its live packed value: extension, tilt or groundwater, of the greatest device and channel."""
+    level = F.col("reading") - F.col("bp")
+    water = _named(current).where(F.col("title") == TITLE_GROUNDWATER).withColumn(
+        "value", pack_fields([num_text(level.cast(CH)), num_text((level - F.col("r")).cast(CH))])
+    )
+    cols = ["sensor_name", "device_id", "channel", "value"]
+    rows = extension_legacy(current, history).select(*cols).unionByName(_tilt_legacy(current, history).select(*cols))
+    newest = F.max_by(F.struct("value"), F.struct("device_id", "channel")).alias("_v")
+    return rows.unionByName(water.select(*cols)).groupBy("sensor_name").agg(newest).select("sensor_name", "_v.value")
+
+
 def duplicate_channels(current: DataFrame) -> DataFrame:
     """Devices with several current channels of one title, and which one the feed uses."""
     order = [F.col("ts").isNull(), F.col("ts"), F.col("channel")]
