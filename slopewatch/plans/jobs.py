@@ -80,35 +80,39 @@ def stored_results(spark: SparkSession, root: str, results_out: str | None) -> D
     return read_table(spark, root, "results")
 
 
-def _finish(spark: SparkSession, existing: DataFrame, batch: DataFrame, run_time: _dt.datetime,
-            results_out: str | None) -> DataFrame:
-    """Upsert one run's batch and return the batch's keys as they stand afterwards.
-
-    With ``results_out``, the touched slot dates are merged, landed under the
-    checkpoint folder and then written over their partitions of the store. A
-    store that does not exist yet is created from all of ``existing``; an
-    existing table without ``slot_date`` partitions is refused.
+def upsert_into_store(existing: DataFrame, batch: DataFrame, slots: list[_dt.datetime], path: str) -> DataFrame:
+    """Upsert a batch (with its ``_order``) into the results store at ``path``; return the dates it rewrote.
+
+    The touched slot dates are merged, landed under the checkpoint folder and
+    then written over their partitions. A store that does not exist yet is
+    created from all of ``existing``; one without ``slot_date`` partitions is
+    refused.
     """
+    spark = batch.sparkSession
+    started = path_exists(spark, path)
+    if started:
+        existing = spark.read.parquet(path)
+        require_slot_dates(existing, path)
+    merged = materialize(merged_partitions(existing, batch, slots if started else None), "results-merged")
+    write_results(merged, path)
+    return merged
+
+
+def _finish(existing: DataFrame, batch: DataFrame, run_time: _dt.datetime, results_out: str | None) -> DataFrame:
+    """Upsert one run's batch and return the batch's keys as they stand afterwards."""
     slots = [next_slot_py(run_time)]
     if not results_out:
         return apply_upserts(existing, batch, slots)
-    started = path_exists(spark, results_out)
-    if started:
-        require_slot_dates(existing, results_out)
     batch = materialize(batch, "feed-batch")
-    # a new store starts as the whole existing table; later runs rewrite only the touched dates
-    dates = slots if started else None
-    merged = materialize(merged_partitions(existing, batch, dates), "results-merged")
-    write_results(merged, results_out)
     # re-applying the batch to the merged rows is a no-op that yields the batch keys with source_ts
-    return apply_upserts(merged, batch, slots)
+    return apply_upserts(upsert_into_store(existing, batch, slots, results_out), batch, slots)
 
 
 def gnss_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME, results_out: str | None = None) -> DataFrame:
     """GNSS positions to one packed row per enabled GNSS sensor, upserted into results."""
     batch = gnss.results_rows(read_table(spark, root, "sensor_config"), read_table(spark, root, "gnss_positions"), run_time)
     batch = batch.withColumn("_order", F.lit(0))
-    return _finish(spark, stored_results(spark, root, results_out), batch, run_time, results_out)
+    return _finish(stored_results(spark, root, results_out), batch, run_time, results_out)
 
 
 def _stored_readings(spark: SparkSession, root: str, readings_out: str | None) -> DataFrame:
@@ -142,7 +146,7 @@ def logger_job(
         logger_csv.bad_lines(parsed).write.mode("append").parquet(quarantine_out)
     readings = logger.stored_after_ingest(stored, accepted)
     batch = logger.results_rows(read_table(spark, root, "sensor_config"), readings, run_time).withColumn("_order", F.lit(1))
-    return _finish(spark, stored_results(spark, root, results_out), batch, run_time, results_out)
+    return _finish(stored_results(spark, root, results_out), batch, run_time, results_out)
 
 
 def telemetry_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME, results_out: str | None = None) -> DataFrame:
@@ -153,7 +157,7 @@ def telemetry_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAU
         read_table(spark, root, "telemetry_history"),
         run_time,
     ).withColumn("_order", F.lit(2))
-    return _finish(spark, stored_results(spark, root, results_out), batch, run_time, results_out)
+    return _finish(stored_results(spark, root, results_out), batch, run_time, results_out)
 
 
 def all_feeds_batch(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME,
@@ -181,5 +185,5 @@ def all_feeds_run(
     if readings_out:
         logger.append_readings(inputs[1], readings_out)
     batch = all_feeds_batch(spark, root, run_time, inputs)
-    out = _finish(spark, stored_results(spark, root, results_out), batch, run_time, results_out)
+    out = _finish(stored_results(spark, root, results_out), batch, run_time, results_out)
     return out.select(*RESULT_COLUMNS)

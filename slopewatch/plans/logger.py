@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slopewatch.functions.packing import FEED_LOGGER, num_text, pack_fields
-from slopewatch.functions.timefmt import fetch_text, hours_ago
+from slopewatch.functions.timefmt import SLOT_MINUTES, fetch_text, hours_ago, next_slot, run_index_from
 from slopewatch.operators.ranking import pick_first_by
 from slopewatch.operators.replay import DEFAULT_FIRST_RUN, DEFAULT_RUNS, carry_forward
 from slopewatch.plans import feed_rows
@@ -115,19 +115,25 @@ def newest_with_lag(readings: DataFrame) -> DataFrame:
     partial aggregate first and only the stored rows at those two times are
     reduced; the readings table is never shuffled whole.
     """
-    newest = readings.groupBy("device_id").agg(F.max("ts").alias("_newest"))
-    wanted = newest.select("device_id", F.col("_newest").alias("ts")).unionByName(
-        newest.select("device_id", hours_ago("_newest", LAG_HOURS).alias("ts"))
-    )
+    return readings_at(readings.groupBy("device_id").agg(F.max("ts").alias("ts")), readings)
+
+
+def readings_at(times: DataFrame, readings: DataFrame) -> DataFrame:
+    """The reduced reading at each (device, time) of ``times`` and the one exactly 24 hours before it.
+
+    Other columns of ``times`` are kept.
+    """
+    wanted = times.select("device_id", "ts").unionByName(times.select("device_id", hours_ago("ts", LAG_HOURS).alias("ts")))
     reduced = reduce_readings(readings.join(wanted, ["device_id", "ts"], "left_semi"))
-    current = reduced.join(newest.withColumnRenamed("_newest", "ts"), ["device_id", "ts"])
+    current = reduced.join(times, ["device_id", "ts"])
     prev = reduced.select(
         "device_id", F.col("ts").alias("_pts"), F.col("ch1").alias("p1"), F.col("ch3").alias("p3"),
         F.lit(True).alias("matched"),
     )
     j = current.withColumn("_pts", hours_ago("ts", LAG_HOURS)).join(prev, ["device_id", "_pts"], "left")
+    extra = [c for c in times.columns if c not in ("device_id", "ts")]
     return j.select(
-        "device_id", "ts", "ch1", "ch3", "p1", "p3", F.coalesce("matched", F.lit(False)).alias("matched")
+        "device_id", "ts", "ch1", "ch3", "p1", "p3", F.coalesce("matched", F.lit(False)).alias("matched"), *extra
     )
 
 
@@ -230,12 +236,36 @@ def replay_rows(
     history = change_history(readings).select(
         "device_id", "ts", "ch1", "ch3", F.col("prev_ch1").alias("p1"), F.col("prev_ch3").alias("p3"), "matched"
     )
-    carried = carry_forward(history, ["device_id"], "ts", (), first_run, runs)
+    return _rows_per_run(config, carry_forward(history, ["device_id"], "ts", (), first_run, runs))
+
+
+def _rows_per_run(config: DataFrame, carried: DataFrame) -> DataFrame:
+    """Result rows from each device's reading at each run."""
     sensors = select_logger_sensors(config).select(*feed_rows.KEY, *feed_rows.SENSOR_COLUMNS)
     joined = feed_rows.one_per_key(sensors.join(carried, "device_id"), feed_rows.SLOT_KEY)
     return feed_rows.result_rows(joined, _kind_value(), FEED_LOGGER, F.col("ts"), F.col("run_time"))
 
 
+def slot_rows(config: DataFrame, stored: DataFrame, accepted: DataFrame, first_slot: _dt.datetime, slots: int) -> DataFrame:
+    """Result rows of ``slots`` ten-minute slots, each from the readings known before it.
+
+    Stored readings are known from their own time on, accepted ones from their
+    landing if that is later. An accepted reading is newer than all of its
+    device that were known before, so the newest known one is carried until the
+    next appears.
+    """
+    first_run = first_slot - _dt.timedelta(minutes=SLOT_MINUTES)  # the run that writes the first slot
+    seen = next_slot("ts")
+    landed = F.greatest(seen, next_slot(F.col("fetched_at").cast("timestamp_ntz")))
+    known = stored.select("device_id", "ts", seen.alias("_slot")).unionByName(
+        accepted.select("device_id", "ts", landed.alias("_slot"))
+    )
+    run_k = run_index_from("_slot", first_slot)
+    newest = known.where(run_k < slots).groupBy("device_id", run_k.alias("run_k")).agg(F.max("ts").alias("ts"))
+    rows = readings_at(newest, stored_after_ingest(stored, accepted))
+    return _rows_per_run(config, carry_forward(rows, ["device_id"], "ts", (), first_run, slots))
+
+
 def results_replay(
     config: DataFrame, readings: DataFrame, first_run: _dt.datetime = DEFAULT_FIRST_RUN, runs: int = DEFAULT_RUNS
 ) -> DataFrame:

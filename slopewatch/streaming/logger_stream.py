@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewatch.plans.logger import READING_COLUMNS, new_readings
-from slopewatch.session import scratch_path
+from slopewatch.plans.logger import READING_COLUMNS, accepted_rows
+from slopewatch.session import materialize, scratch_path
 from slopewatch.sources import logger_csv
 from slopewatch.sources.tables import read_table, table_path
 from slopewatch.streaming.gnss_stream import _batch_dirs, table_stream
@@ -47,16 +47,17 @@ class LoggerIngestStream:
         spark = batch.sparkSession
         marks = self.marks_before(spark, batch_id)
         # the marks stand in for the stored rows: ingest only needs each device's newest time
-        accepted = new_readings(batch, self.manifest, marks)
+        lines = materialize(logger_csv.parsed_lines(batch, self.manifest), "logger-lines")
+        accepted = accepted_rows(logger_csv.good_rows(lines), marks)
         accepted.select(*READING_COLUMNS).write.mode("overwrite").parquet(f"{self.appended}/batch_id={batch_id}")
         landed = spark.read.parquet(f"{self.appended}/batch_id={batch_id}")
         raised = marks.unionByName(landed.select("device_id", "ts")).groupBy("device_id").agg(F.max("ts").alias("ts"))
         raised.write.mode("overwrite").parquet(f"{self.marks}/batch_id={batch_id}")
-        bad = logger_csv.bad_lines(logger_csv.parsed_lines(batch, self.manifest))
-        bad.write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
+        logger_csv.bad_lines(lines).write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
 
-    def appended_rows(self, spark: SparkSession) -> DataFrame:
-        ids = _batch_dirs(spark, self.appended)
+    def appended_rows(self, spark: SparkSession, last_batch: int | None = None) -> DataFrame:
+        """Rows appended so far, or up to ``last_batch``."""
+        ids = [i for i in _batch_dirs(spark, self.appended) if last_batch is None or i <= last_batch]
         if not ids:
             return spark.createDataFrame([], self.base.schema)
         return spark.read.parquet(*[f"{self.appended}/batch_id={i}" for i in ids]).select(*READING_COLUMNS)
@@ -65,7 +66,7 @@ class LoggerIngestStream:
 def run_stream(
     spark: SparkSession, path: str, state: LoggerIngestStream, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Ingest every landing file now available at ``path``; return all appended rows."""
+    """Process every landing file now available at ``path``; return all appended rows."""
     query = (
         table_stream(spark, LANDING_SCHEMA, path, max_files_per_trigger)
         .writeStream.foreachBatch(state.process_batch)
