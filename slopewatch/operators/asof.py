@@ -8,7 +8,7 @@ bounded pieces:
 1. **Within the target's time bucket.** Data rows and probes are unioned and
    partitioned by (keys, bucket); a running ``last(..., ignorenulls)`` in time
    order hands each probe the latest data row of its own bucket at or before
-   the target. A partition holds one bucket (an hour by default) of one key.
+   the target. A partition holds one bucket (a minute by default) of one key.
 2. **From earlier buckets.** Each (keys, bucket) is reduced to its last row with
    a partial aggregate; those per-bucket winners and the probes' buckets are
    ordered per key, so every probe bucket inherits the winner of the latest
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from slopewatch.functions.timefmt import bucket_id
 from slopewatch.operators.ranking import newest_key
 
-HOUR_MICROS = 3_600_000_000
+MINUTE_MICROS = 60_000_000
 
 _KIND = "_asof_kind"
 _BUCKET = "_asof_bucket"
@@ -47,7 +47,7 @@ def asof_latest(
     payload: Sequence[str],
     ties_smallest: Sequence[str] = (),
     out: str = "match",
-    bucket_micros: int = HOUR_MICROS,
+    bucket_micros: int = MINUTE_MICROS,
 ) -> DataFrame:
     """Return ``probes`` with a struct column ``out`` holding the matched data row's ``payload``.
 
