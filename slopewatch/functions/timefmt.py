@@ -31,12 +31,6 @@ def ntz_literal(value: _dt.datetime | str) -> Column:
     return F.to_timestamp_ntz(F.lit(value))
 
 
-def to_datetime(value: _dt.datetime | str) -> _dt.datetime:
-    if isinstance(value, _dt.datetime):
-        return value
-    return _dt.datetime.fromisoformat(value)
-
-
 EPOCH_TEXT = "1970-01-01 00:00:00"
 
 

@@ -4,21 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables of the monitoring store, one Parquet dataset each.
-TABLES = (
-    "sensor_config",
-    "gnss_positions",
-    "logger_manifest",
-    "logger_files",
-    "logger_readings",
-    "telemetry_current",
-    "telemetry_history",
-    "results",
-    "report_files",
-    "camera_pages",
-    "camera_images",
-)
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -27,16 +12,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; callers select the columns they use so the scan prunes the rest."""
     return spark.read.parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy accessors for the tables under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
