@@ -143,7 +143,10 @@ def logger_job(
         logger.append_readings(accepted, readings_out)
     if quarantine_out:
         parsed = logger_csv.parsed_lines(read_table(spark, root, "logger_files"), read_table(spark, root, "logger_manifest"))
-        logger_csv.bad_lines(parsed).write.mode("append").parquet(quarantine_out)
+        bad = logger_csv.bad_lines(parsed)
+        if path_exists(spark, quarantine_out):  # each line is kept once, however often its landing is read
+            bad = bad.join(spark.read.parquet(quarantine_out), [*logger_csv.LANDING, "line_no"], "left_anti")
+        bad.write.mode("append").parquet(quarantine_out)
     readings = logger.stored_after_ingest(stored, accepted)
     batch = logger.results_rows(read_table(spark, root, "sensor_config"), readings, run_time).withColumn("_order", F.lit(1))
     return _finish(stored_results(spark, root, results_out), batch, run_time, results_out)

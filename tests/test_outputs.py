@@ -49,6 +49,13 @@ def test_runs_never_hide_stored_results(spark, scratch_dir):
         assert missing.count() == 0
 
 
+def test_bad_lines_are_quarantined_once(spark, scratch_dir):
+    root, path = data_dir("odd"), f"{scratch_dir}/quarantine"
+    for _ in range(2):
+        jobs.logger_job(spark, root, quarantine_out=path)
+        assert spark.read.parquet(path).count() == logger.q_bad_lines(spark, root).count() > 0
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_streams_read_a_file_or_a_folder(spark, scratch_dir, files):
     source = data_dir("sf0.001")
