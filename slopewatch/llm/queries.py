@@ -85,12 +85,8 @@ def target_likeness(spark: SparkSession, root: str) -> DataFrame:
 
     Negative differences are closer. Every document is counted and scored.
     """
-    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    # labels grow with the documents, so neither side is ever broadcast
-    flagged = docs.join(good.withColumn("good", F.lit(True)).hint("merge"), "doc_id", "left")
-    score = lm_score.loss_difference_column(flagged, F.col("good"))
-    return docs.select("doc_id", score.alias("score")).select("doc_id", "score.*")
+    good = read_table(spark, root, "labels").where("quality = 1")
+    return lm_score.loss_differences(read_table(spark, root, "documents"), good)
 
 
 def piece_ids(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -51,20 +51,27 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+def spans_hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes between each start and end, the same wherever they stand.
+
+    All are hashed together, as differences of one running polynomial sum.
+    """
+    up, down = _powers(1 << max(20, int(data.size).bit_length()))
+    running = np.zeros(data.size + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * up[: data.size], out=running[1:])
+    hashes = (running[ends] - running[starts]) * down[starts]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 def word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, where each starts and ends, and the edges of the texts counted in words.
 
-    Words are separated by ASCII white space and by the ends of texts. All
-    words are hashed together, as differences of one running polynomial sum.
+    Words are separated by ASCII white space and by the ends of texts.
     """
     inside = ~SPACE[data]
     joined = np.r_[False, inside[1:] & inside[:-1], False] if data.size else np.zeros(1, bool)
     joined[edges] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    up, down = _powers(1 << max(20, int(data.size).bit_length()))
-    running = np.zeros(data.size + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * up[: data.size], out=running[1:])
-    hashes = (running[ends] - running[starts]) * down[starts]
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return hashes ^ (hashes >> np.uint64(29)), starts, ends, np.searchsorted(starts, edges)
+    return spans_hashed(data, starts, ends), starts, ends, np.searchsorted(starts, edges)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -44,37 +45,49 @@ def test_main_text_of_a_table(spark):
     assert got == {i: text for i, (_, text) in enumerate(PAGES.values())} | {99: ""}
 
 
-def plain_losses(texts, text):
-    """Mean loss per byte of ``text`` under a model of ``texts`` (each with a weight), straight from its definition."""
-    counts = [Counter() for _ in range(5)]
-    for t, weight in texts:
-        s = [0] * 3 + [int(lm_score.SYMBOLS[b]) for b in t.encode()]
-        for i in range(3, len(s)):
-            for n in range(1, 5):
-                counts[n][tuple(s[i - n + 1 : i + 1])] += weight
+def plain_losses(texts, wanted, i):
+    """Mean losses per word of text ``i`` under models of the other texts, straight from their definition."""
+    split = [re.findall(r"[^\W_]+|[^\w\s]", (t or "").lower()) for t in texts]
+    usual = Counter(w for s in split for w in s)
+    models = []
+    for rows in (wanted, range(len(texts))):
+        words, pairs = Counter(), Counter()
+        for s in (split[j] for j in rows if j != i and split[j]):
+            words.update(["", *s])
+            pairs.update(zip(["", *s], s))
+        models.append((words, pairs, words.total() - words[""]))
+    scale = models[0][2] / max(1, models[1][2])
+    means = []
+    for (words, pairs, total), by in zip(models, (1, scale)):
+        loss = 0
+        for pair in zip(["", *split[i]], split[i]):
+            often = usual[pair[1]] / usual.total()
+            alone = 0.9 * words[pair[1]] / total + 0.1 * often
+            loss -= math.log((by * pairs[pair] + 5 * alone) / (by * words[pair[0]] + 5))
+        means.append(loss / max(1, len(split[i])))
+    return len(split[i]), *means
 
-    def chance(gram):
-        if not gram:
-            return 1 / 40
-        context = sum(c for g, c in counts[len(gram)].items() if g[:-1] == gram[:-1])
-        return (counts[len(gram)][gram] + 5 * chance(gram[1:])) / (context + 5)
 
-    s = [0] * 3 + [int(lm_score.SYMBOLS[b]) for b in text.encode()]
-    return sum(-math.log(chance(tuple(s[i - 3 : i + 1]))) for i in range(3, len(s))) / max(1, len(s) - 3)
+def test_loss_differences(docs, monkeypatch):
+    monkeypatch.setattr(lm_score, "GROUP_BYTES", 40)  # several groups and ranges
+    texts = ["slope gauge, wet", "gauge on the Slope", "Ähm 12.5!", "", None, "a", "the bank sells shares", "shares and bonds"]
+    texts += ["the gauge, wet"]
+    df = docs(list(enumerate(texts)))
+    got = {r.doc_id: r for r in lm_score.loss_differences(df, df.where("doc_id < 2")).collect()}
+    assert len(got) == len(texts)
+    for i in range(len(texts)):
+        n, target, background = plain_losses(texts, [0, 1], i)
+        assert got[i].n_tokens == n
+        assert np.allclose([got[i].target_loss, got[i].background_loss], [target, background], atol=1e-6)
+    assert got[8].difference < 0 < got[7].difference
+    none = docs([])
+    assert lm_score.loss_differences(none, none).collect() == []
+    assert {r.difference for r in lm_score.loss_differences(df, none).collect()} == {0}
 
 
-def test_loss_differences(docs):
-    texts = ["slope gauge, wet", "gauge on the slope", "Ähm 12.5!", "", None, "a", "the bank sells shares", "shares and bonds"]
-    rows = list(enumerate(texts))
-    df = docs(rows)
-    score = lm_score.loss_difference_column(df, F.col("doc_id") < 2)
-    got = {r.doc_id: r.s for r in df.select("doc_id", score.alias("s")).collect()}
-    wanted = [(t, 1) for t in texts[:2]]
-    share = sum(len(t.encode()) for t, _ in wanted) / sum(len((t or "").encode()) for t in texts)
-    for i, text in rows:
-        target, background = plain_losses(wanted, text or ""), plain_losses([(t or "", share) for t in texts], text or "")
-        assert got[i].n_tokens == len((text or "").encode())
-        assert np.allclose([got[i].target_loss, got[i].background_loss], [target, background], atol=1e-4)
-    assert got[0].difference < 0 < got[7].difference
-    none = docs([])
-    assert none.select(lm_score.loss_difference_column(none, F.lit(True))).collect() == []
+def test_texts_that_differ_only_in_numbers_or_in_characters_of_other_scripts_are_told_apart(docs):
+    pairs = [("1871 1914", "2356 2077"), ("水位上升", "股票下跌"), ("กขค", "งจฉ")]
+    for like, unlike in pairs:
+        df = docs([(0, like), (1, unlike), (2, like), (3, unlike)])
+        got = {r.doc_id: r.difference for r in lm_score.loss_differences(df, df.where("doc_id = 0")).collect()}
+        assert got[2] < 0 < got[3]
