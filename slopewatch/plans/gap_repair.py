@@ -57,9 +57,17 @@ def missing_rows(
 
 
 def run(spark: SparkSession, root: str, results_out: str) -> DataFrame:
-    """Append the missing rows to the results store at ``results_out`` and return them."""
+    """Append the missing rows to the results store at ``results_out`` and return them.
+
+    All runs between the store's earliest and latest ten-minute slot are replayed.
+    """
     results = jobs.stored_results(spark, root, results_out)
-    missing = materialize(missing_rows(spark, root, results), "missing-results")
+    first, last = results.where(on_grid(F.col("slot"))).agg(F.min("slot"), F.max("slot")).first()
+    span = {}
+    if first is not None:
+        lead = next_slot_py(DEFAULT_FIRST_RUN) - DEFAULT_FIRST_RUN
+        span = {"first_run": first - lead, "runs": (last - first) // _dt.timedelta(minutes=SLOT_MINUTES) + 1}
+    missing = materialize(missing_rows(spark, root, results, **span), "missing-results")
     append_results(results, missing, results_out)
     return missing
 

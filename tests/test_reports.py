@@ -177,6 +177,14 @@ def test_gap_repair_fills_what_the_replays_have_and_the_store_lacks(spark, scrat
         assert gap_repair.run(spark, root, store).count() == 0
 
 
+def test_gap_repair_covers_the_whole_span_of_the_store(spark, scratch_dir):
+    store, first = f"{scratch_dir}/store", dt.datetime(2025, 4, 2)
+    slots = [first + dt.timedelta(minutes=10 * i) for i in range(3)]
+    results.write_results(stored(spark, ("x", slots[0], "a", "1"), ("x", slots[2], "a", "2")), store)
+    added = gap_repair.run(spark, data_dir("sf0.001"), store)
+    assert {r.slot for r in added.select("slot").distinct().collect()} == set(slots)
+
+
 def test_compacting_a_store_leaves_each_key_once(spark, scratch_dir):
     store = f"{scratch_dir}/store"
     results.write_results(stored(spark, ("x", SLOT, "a", "1"), ("x", SLOT, "b", "2"), ("y", None, "a", "3")), store)
