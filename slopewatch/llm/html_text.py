@@ -35,6 +35,10 @@ ASIDE_NAMES = set(
     " recommended trending menu nav navbar navigation breadcrumb breadcrumbs pagination pager sidebar rail widget"
     " footer masthead comment comments disqus replies respond complementary contentinfo".split()
 )
+# With one of these words a class says how the page is laid out, as in "has-sidebar".
+LAYOUT = set("has with without no is hide show".split())
+# Parts that never hold the article, however much text they have.
+NEVER = set("nav footer button select option menu head datalist audio video canvas".split())
 # Elements that a new element of the listed kinds ends without an end tag.
 ENDED_BY = {
     "li": {"li"},
@@ -55,11 +59,12 @@ class Element(NamedTuple):
     tag: str
     path: tuple[str, ...]
     elements: tuple[int, ...]
-    aside: bool
+    asides: tuple[int, ...]  # those of the elements that are marked as parts beside the article
+    never: bool
     link: bool
 
 
-ROOT = Element("", (), (), False, False)
+ROOT = Element("", (), (0,), (), False, False)
 
 
 @dataclass
@@ -79,14 +84,42 @@ class Node:
         return self.place.elements
 
 
+def beside_article(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role marks an element as a part beside the article."""
+    names = [set(re.split(r"[^a-z]+", name)) for v in _NAMES.findall(attributes) for name in v.lower().strip("\"'").split()]
+    return tag not in WHOLE and any(words & ASIDE_NAMES and not words & LAYOUT for words in names)
+
+
+def outside_asides(nodes: list[Node]) -> list[Node]:
+    """The texts that are in no part beside the article.
+
+    Where these parts hold nearly all text of the page, one of them is
+    around the article, such as a form around the whole page. The texts of that
+    one stay, without those of further such parts in it.
+    """
+    sizes: dict[tuple[int, ...], int] = {}
+    article: set[tuple[int, ...]] = set()
+    for n in nodes:
+        if not n.place.link and not n.text.isspace():
+            sizes[n.place.asides] = sizes.get(n.place.asides, 0) + len(n.text)
+            if ARTICLE & set(n.path):
+                article.add(n.place.asides)
+    least = 0.2 * sum(sizes.values())
+    around: tuple[int, ...] = ()
+    if sizes and sizes.get((), 0) < least and () not in article:
+        large = [a for a, size in sizes.items() if size >= least] or list(sizes)
+        around = min(large, key=lambda a: (a not in article, len(a), -sizes[a]))
+    return [n for n in nodes if set(n.place.asides) <= set(around)]
+
+
 def text_nodes(page: str) -> list[Node]:
-    """All texts of a page outside scripts, comments and parts that cannot hold the article."""
+    """All texts of a page outside scripts, comments and parts beside the article."""
     nodes: list[Node] = []
     stack = [ROOT]
     block = made = at = 0
     for m in [*_MARKUP.finditer(page), None]:
         text = page[at : m.start() if m else len(page)]
-        if text and not stack[-1].aside:
+        if text and not stack[-1].never:
             nodes.append(Node(html.unescape(text), stack[-1], block))
         if not m:
             break
@@ -109,13 +142,12 @@ def text_nodes(page: str) -> list[Node]:
         if stack[-1].tag in ENDED_BY and tag in ENDED_BY[stack[-1].tag]:
             stack.pop()
         over = stack[-1]
-        aside = over.aside or tag in ASIDE or (tag == "header" and not ARTICLE & set(over.path))
-        if not aside and m[4] and tag not in WHOLE:
-            aside = any(w in ASIDE_NAMES for v in _NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", v.lower()))
+        aside = tag in ASIDE or (tag == "header" and not ARTICLE & set(over.path)) or beside_article(tag, m[4] or "")
         made += 1
         path = over.path if inline else (*over.path, tag)
-        stack.append(Element(tag, path, (*over.elements, made), aside, over.link or tag == "a"))
-    return nodes
+        asides = (*over.asides, made) if aside else over.asides
+        stack.append(Element(tag, path, (*over.elements, made), asides, over.never or tag in NEVER, over.link or tag == "a"))
+    return outside_asides(nodes)
 
 
 def content_paths(nodes: list[Node]) -> set[tuple[str, ...]]:
@@ -145,24 +177,27 @@ def main_text(page: str | None) -> str:
     nodes = text_nodes(page or "")
     chosen = content_paths(nodes)
     weights: dict[int, int] = {}
+    wholes = {0}
     total = 0
     for n in nodes:
         if n.path in chosen:
             total += len(n.text)
             for e in n.elements:
                 weights[e] = weights.get(e, 0) + len(n.text)
-    # The innermost element with nearly all of the chosen text. Headings and short texts in it belong to the article.
+            wholes |= {e for e, tag in zip(n.elements[1:], n.path) if tag in ("html", "body")}
+    # The innermost element with nearly all of the chosen text is the article's: all that is in it belongs to the article.
     around = max((e for e, w in weights.items() if w >= 0.9 * total), default=None)
-    home = next((set(n.path) for n in nodes if around in n.elements), set())
+    # Without an element of its own the article shares the page with lists of links.
+    shared = around in wholes
     blocks: dict[int, list[Node]] = {}
     for n in nodes:
         blocks.setdefault(n.block, []).append(n)
     lines = []
     for parts in blocks.values():
         path = parts[0].path
-        inside = any(around in n.elements for n in parts) or bool(ARTICLE & set(path))
-        belongs = bool(home - {"html", "body"} or HEADINGS & set(path)) and not all(n.place.link or n.text.isspace() for n in parts)
-        if path in chosen or (inside and belongs):
+        inside = any(around in n.elements for n in parts)
+        links = all(n.place.link or n.text.isspace() for n in parts)
+        if path in chosen or ARTICLE & set(path) or (inside and (not shared or HEADINGS & set(path) or not links)):
             lines.append(" ".join("".join(n.text for n in parts).split()))
     return "\n".join(line for line in lines if line)
 

@@ -28,6 +28,17 @@ PAGES = {
     ),
     "script": (f'<script>var t="</p>";</script><p title="a > b">{LONG}</p><!-- {LONG} --><form>{LONG}</form>', LONG),
     "cut off": (f"<body><main><p>{LONG}</p><p>It goes &am", f"{LONG}\nIt goes &am"),
+    "layout class": (f'<div class="content has-sidebar"><p>{LONG}</p><div class="sidebar">{LONG}</div></div>', LONG),
+    "named wrapper": (f'<div id="nav-page"><nav>Menu.</nav><article><p>{LONG}</p></article></div>', LONG),
+    "page in a form": (f'<body><form><div><p>{LONG}</p></div><div class="ad">Buy, now.</div></form></body>', LONG),
+    "links in the article": (
+        f"<body><article><h1><a href=/>Title</a></h1><p>{LONG}</p><p>{LONG}</p><ul><li><a href=/a>One</a><li>Two</ul></article>",
+        f"Title\n{LONG}\n{LONG}\nOne\nTwo",
+    ),
+    "no wrapper": (
+        f"<html><body>\n<p>{LONG}</p><p>{LONG}</p><ul><li>One</li></ul><table><tr><td>5</td></tr></table></body></html>",
+        f"{LONG}\n{LONG}\nOne\n5",
+    ),
     "nothing": ("<nav>Menu</nav>", ""),
     "empty": ("", ""),
 }
