@@ -12,11 +12,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopewatch.llm import exact_dedup, html_text, language, lm_score, packing, piece_bpe, quality, shards, simhash
+from slopewatch.llm import exact_dedup, html_text, language, lm_score, packing, piece_bpe, quality, search, shards, simhash, toxicity
 from slopewatch.sources.tables import read_table
 
 # Documents with at least this quality score count as good.
 GOOD_FROM = 0.3
+# Documents with at least this toxicity score count as toxic.
+TOXIC_FROM = 0.5
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +51,21 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity score of every document, learnt from four fifths of the labelled ones."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    scores = docs.select("doc_id", toxicity.toxicity_column(docs, labels, learn=~held_out).alias("score"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, with their ranks and scores."""
+    return search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=50)
+
+
 def byte_vocabulary(folder: str | None = None) -> str:
     """The byte-level BPE vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")

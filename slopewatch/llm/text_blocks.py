@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
+GAP = ord(" ")
+# Words in the narrow sense: ASCII letters in lower case, digits and all other scripts stay, anything else is a gap.
+FOLDED = np.array([ord(chr(b).lower()) if chr(b).isalnum() else GAP for b in range(128)] + [*range(128, 256)], np.uint8)
 
 
 def text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
