@@ -10,6 +10,7 @@ rewritten only in the slot-date partitions the run touches.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from slopewatch.functions.timefmt import next_slot_py, ntz_literal
 from slopewatch.plans import gnss, logger, telemetry
 from slopewatch.plans.feed_rows import DEFAULT_RUN_TIME, RESULT_COLUMNS
+from slopewatch.plans.readings_store import READING_COLUMNS, ReadingsStore, is_store
 from slopewatch.plans.results import require_slot_dates, upsert_compact, write_results
-from slopewatch.session import materialize, path_exists
+from slopewatch.session import materialize, path_exists, removes_intermediates
 from slopewatch.sources import logger_csv
 from slopewatch.sources.tables import read_table, table_path
 
@@ -108,6 +110,7 @@ def _finish(existing: DataFrame, batch: DataFrame, run_time: _dt.datetime, resul
     return apply_upserts(upsert_into_store(existing, batch, slots, results_out), batch, slots)
 
 
+@removes_intermediates
 def gnss_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME, results_out: str | None = None) -> DataFrame:
     """GNSS positions to one packed row per enabled GNSS sensor, upserted into results."""
     batch = gnss.results_rows(read_table(spark, root, "sensor_config"), read_table(spark, root, "gnss_positions"), run_time)
@@ -115,43 +118,54 @@ def gnss_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RU
     return _finish(stored_results(spark, root, results_out), batch, run_time, results_out)
 
 
-def _stored_readings(spark: SparkSession, root: str, readings_out: str | None) -> DataFrame:
-    """Stored readings: the folder's table plus the store at ``readings_out`` when that is another path."""
-    base = read_table(spark, root, "logger_readings").select(*logger.READING_COLUMNS)
-    own = table_path(root, "logger_readings").rstrip("/")
-    if readings_out and readings_out.rstrip("/") != own and path_exists(spark, readings_out):
-        return base.unionByName(spark.read.parquet(readings_out).select(*logger.READING_COLUMNS))
-    return base
+def _ingest(
+    spark: SparkSession, root: str, readings_out: str | None = None, quarantine_out: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Ingest the landed files of ``root``; return the readings stored before and the accepted rows.
 
-
-def _logger_inputs(spark: SparkSession, root: str, readings_out: str | None = None):
-    files = read_table(spark, root, "logger_files")
-    manifest = read_table(spark, root, "logger_manifest")
-    stored = _stored_readings(spark, root, readings_out)
-    # the accepted rows feed both the readings append and the result measures
-    accepted = materialize(logger.new_readings(files, manifest, stored), "logger-accepted")
+    With a readings store at ``readings_out``, only landings that no job or
+    stream has ingested into it are parsed, and the accepted rows are appended.
+    Its rows count as stored, as do those of the folder's own table. A plain
+    table at ``readings_out`` is appended to as well, but every landing is parsed.
+    """
+    files, manifest, stored = logger.tables(spark, root)
+    stored = stored.select(*READING_COLUMNS)
+    store = ReadingsStore(spark, readings_out) if readings_out and is_store(spark, readings_out) else None
+    marks, landings = stored, None
+    if store:
+        files, landings = logger.fresh_landings(files, manifest, store.landings())
+        marks = stored.select("device_id", "ts").unionByName(store.newest())
+        if path_exists(spark, store.path):
+            stored = stored.unionByName(store.readings())
+    elif readings_out and readings_out.rstrip("/") != table_path(root, "logger_readings").rstrip("/"):
+        marks = stored = stored.unionByName(spark.read.parquet(readings_out).select(*READING_COLUMNS))
+    # the parsed lines feed the marks, the final filter and the quarantine
+    lines = materialize(logger_csv.parsed_lines(files, manifest), "logger-lines")
+    accepted = materialize(logger.accepted_rows(logger_csv.good_rows(lines), marks), "logger-accepted")
+    if quarantine_out:
+        bad = logger_csv.bad_lines(lines)
+        if path_exists(spark, quarantine_out):  # each line is kept once, however often its landing is read
+            bad = bad.join(spark.read.parquet(quarantine_out), [*logger_csv.LANDING, "line_no"], "left_anti")
+        bad.write.mode("append").parquet(quarantine_out)
+    if store:
+        store.append(accepted, landings, "jobs", uuid.uuid4().hex)
+    elif readings_out:
+        logger.append_readings(accepted, readings_out)
     return stored, accepted
 
 
+@removes_intermediates
 def logger_job(
     spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME,
     readings_out: str | None = None, results_out: str | None = None, quarantine_out: str | None = None,
 ) -> DataFrame:
     """Landed CSV files to new stored readings, then extension and tilt rows upserted into results."""
-    stored, accepted = _logger_inputs(spark, root, readings_out)
-    if readings_out:
-        logger.append_readings(accepted, readings_out)
-    if quarantine_out:
-        parsed = logger_csv.parsed_lines(read_table(spark, root, "logger_files"), read_table(spark, root, "logger_manifest"))
-        bad = logger_csv.bad_lines(parsed)
-        if path_exists(spark, quarantine_out):  # each line is kept once, however often its landing is read
-            bad = bad.join(spark.read.parquet(quarantine_out), [*logger_csv.LANDING, "line_no"], "left_anti")
-        bad.write.mode("append").parquet(quarantine_out)
-    readings = logger.stored_after_ingest(stored, accepted)
+    readings = logger.stored_after_ingest(*_ingest(spark, root, readings_out, quarantine_out))
     batch = logger.results_rows(read_table(spark, root, "sensor_config"), readings, run_time).withColumn("_order", F.lit(1))
     return _finish(stored_results(spark, root, results_out), batch, run_time, results_out)
 
 
+@removes_intermediates
 def telemetry_job(spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME, results_out: str | None = None) -> DataFrame:
     """Snapshot and history to extension, tilt and groundwater rows upserted into results."""
     batch = telemetry.results_rows(
@@ -170,7 +184,7 @@ def all_feeds_batch(spark: SparkSession, root: str, run_time: _dt.datetime = DEF
     ``logger_inputs`` is (stored readings, accepted rows) when ingest already ran.
     """
     config = read_table(spark, root, "sensor_config")
-    stored, accepted = logger_inputs or _logger_inputs(spark, root)
+    stored, accepted = logger_inputs or _ingest(spark, root)
     g = gnss.results_rows(config, read_table(spark, root, "gnss_positions"), run_time).withColumn("_order", F.lit(0))
     lg = logger.results_rows(config, logger.stored_after_ingest(stored, accepted), run_time).withColumn("_order", F.lit(1))
     t = telemetry.results_rows(
@@ -179,14 +193,12 @@ def all_feeds_batch(spark: SparkSession, root: str, run_time: _dt.datetime = DEF
     return g.unionByName(lg).unionByName(t)
 
 
+@removes_intermediates
 def all_feeds_run(
     spark: SparkSession, root: str, run_time: _dt.datetime = DEFAULT_RUN_TIME,
     readings_out: str | None = None, results_out: str | None = None,
 ) -> DataFrame:
     """One ten-minute run of all three feeds; keys written by several feeds take the last feed's value."""
-    inputs = _logger_inputs(spark, root, readings_out)
-    if readings_out:
-        logger.append_readings(inputs[1], readings_out)
-    batch = all_feeds_batch(spark, root, run_time, inputs)
+    batch = all_feeds_batch(spark, root, run_time, _ingest(spark, root, readings_out))
     out = _finish(stored_results(spark, root, results_out), batch, run_time, results_out)
     return out.select(*RESULT_COLUMNS)

@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slopewatch.functions.packing import FEED_LOGGER, num_text, pack_fields
-from slopewatch.functions.timefmt import SLOT_MINUTES, fetch_text, hours_ago, next_slot, run_index_from
+from slopewatch.functions.timefmt import SLOT_MINUTES, fetch_text, hours_ago, next_slot, ntz_literal, run_index_from
 from slopewatch.operators.ranking import pick_first_by
 from slopewatch.operators.replay import DEFAULT_FIRST_RUN, DEFAULT_RUNS, carry_forward
 from slopewatch.plans import feed_rows
+from slopewatch.plans.readings_store import LANDING_KEY, READING_COLUMNS
 from slopewatch.session import materialize
 from slopewatch.sources import logger_csv
 from slopewatch.sources.tables import read_table
 
 CH = "decimal(18,5)"
 LAG_HOURS = 24
-READING_COLUMNS = ["device_id", "ts", "ch1", "ch2", "ch3", "ch4", "file_name", "fetched_at"]
 LOGGER_KINDS = ("TM", "EM")
 
 
@@ -71,8 +71,25 @@ def new_readings(files: DataFrame, manifest: DataFrame, stored: DataFrame) -> Da
     return accepted_rows(good, stored)
 
 
+def fresh_landings(files: DataFrame, manifest: DataFrame, ingested: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed landings that are not in ``ingested``: with their bodies, and by name only.
+
+    Names and times are compared before any body is read. The scan of the
+    bodies then skips all parts of the table outside the times of the fresh
+    ones, and everything when none is fresh. A landing counts as fresh again if
+    its file is listed for another device.
+    """
+    listed = files.select("file_name", "fetched_at").join(manifest.select("file_name", "device_id"), "file_name")
+    names = materialize(listed.join(ingested, LANDING_KEY, "left_anti"), "logger-landings")
+    first, last = names.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    if first is None:
+        return files.where(F.lit(False)), names
+    within = files.where(F.col("fetched_at").between(ntz_literal(first), ntz_literal(last)))
+    return within.join(names, ["file_name", "fetched_at"], "left_semi"), names
+
+
 def append_readings(accepted: DataFrame, readings_path: str) -> None:
-    """Append accepted rows to the readings store; stored rows are never rewritten."""
+    """Append accepted rows to a plain table of readings; stored rows are never rewritten."""
     accepted.select(*READING_COLUMNS).write.mode("append").parquet(readings_path)
 
 
@@ -246,6 +263,12 @@ def _rows_per_run(config: DataFrame, carried: DataFrame) -> DataFrame:
     return feed_rows.result_rows(joined, _kind_value(), FEED_LOGGER, F.col("ts"), F.col("run_time"))
 
 
+def known_from(landed: F.Column) -> F.Column:
+    """The first slot for which a reading is known: after its time and, if it ``landed`` later, after its landing."""
+    seen = next_slot("ts")
+    return F.when(landed, F.greatest(seen, next_slot(F.col("fetched_at").cast("timestamp_ntz")))).otherwise(seen)
+
+
 def slot_rows(config: DataFrame, stored: DataFrame, accepted: DataFrame, first_slot: _dt.datetime, slots: int) -> DataFrame:
     """Result rows of ``slots`` ten-minute slots, each from the readings known before it.
 
@@ -255,10 +278,8 @@ def slot_rows(config: DataFrame, stored: DataFrame, accepted: DataFrame, first_s
     next appears.
     """
     first_run = first_slot - _dt.timedelta(minutes=SLOT_MINUTES)  # the run that writes the first slot
-    seen = next_slot("ts")
-    landed = F.greatest(seen, next_slot(F.col("fetched_at").cast("timestamp_ntz")))
-    known = stored.select("device_id", "ts", seen.alias("_slot")).unionByName(
-        accepted.select("device_id", "ts", landed.alias("_slot"))
+    known = stored.select("device_id", "ts", known_from(F.lit(False)).alias("_slot")).unionByName(
+        accepted.select("device_id", "ts", known_from(F.lit(True)).alias("_slot"))
     )
     run_k = run_index_from("_slot", first_slot)
     newest = known.where(run_k < slots).groupBy("device_id", run_k.alias("run_k")).agg(F.max("ts").alias("ts"))
@@ -324,7 +345,7 @@ def file_inventory(files: DataFrame, manifest: DataFrame, stored: DataFrame) ->
 # ---- entry points over a table folder -------------------------------------------------------
 
 
-def _tables(spark: SparkSession, root: str):
+def tables(spark: SparkSession, root: str):
     return (
         read_table(spark, root, "logger_files"),
         read_table(spark, root, "logger_manifest"),
@@ -333,26 +354,26 @@ def _tables(spark: SparkSession, root: str):
 
 
 def q_csv_parse(spark: SparkSession, root: str) -> DataFrame:
-    files, manifest, _ = _tables(spark, root)
+    files, manifest, _ = tables(spark, root)
     return csv_parse(files, manifest)
 
 
 def q_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    files, manifest, _ = _tables(spark, root)
+    files, manifest, _ = tables(spark, root)
     return logger_csv.bad_lines(logger_csv.parsed_lines(files, manifest))
 
 
 def q_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
-    files, manifest, _ = _tables(spark, root)
+    files, manifest, _ = tables(spark, root)
     return logger_csv.duplicate_lines(logger_csv.parsed_lines(files, manifest))
 
 
 def q_new_readings(spark: SparkSession, root: str) -> DataFrame:
-    return new_readings(*_tables(spark, root))
+    return new_readings(*tables(spark, root))
 
 
 def q_file_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return file_inventory(*_tables(spark, root))
+    return file_inventory(*tables(spark, root))
 
 
 def q_extension_latest(spark: SparkSession, root: str) -> DataFrame:
