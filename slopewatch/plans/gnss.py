@@ -101,10 +101,7 @@ def daily_counts(positions: DataFrame) -> DataFrame:
 def daily_trimmed_mean(positions: DataFrame, trim: int = TRIM) -> DataFrame:
     """Per device and calendar day: row count and each axis's trimmed mean."""
     by_day = positions.select("device_id", F.to_date("ts").alias("day"), *COORDS)
-    means = trimmed_means(by_day, ["device_id", "day"], COORDS, trim)
-    return daily_counts(positions).join(means, ["device_id", "day"], "left").select(
-        "device_id", "day", "rows", "mean_e", "mean_n", "mean_h"
-    )
+    return trimmed_means(by_day, ["device_id", "day"], COORDS, trim, rows="rows")
 
 
 def previous_data_day(positions: DataFrame) -> DataFrame:

@@ -194,3 +194,24 @@ def test_asof_few_probes_equal_bucketed_lookup(spark):
     few = sorted((r.device_id, r.t, None if r.m is None else tuple(r.m)) for r in asof_latest_few(*args, out="m").collect())
     full = sorted((r.device_id, r.t, None if r.m is None else tuple(r.m)) for r in asof_latest(*args, out="m").collect())
     assert few == full and len(few) == len(probes)
+
+
+def test_trimmed_means_of_many_tasks_in_one_scan(spark, scratch_dir):
+    import math
+    import random
+
+    rng = random.Random(8)
+    rows = [(rng.choice(["a", "b", None]), rng.randrange(3), rng.choice([None, math.nan, *[rng.gauss(0, 9) for _ in range(9)]]), 1.5)
+            for _ in range(3000)] + [("empty", 0, None, None)]
+    path = f"{scratch_dir}/values"
+    spark.createDataFrame(rows, "k string, j int, v double, w double").repartition(7).write.parquet(path)
+    means = trimmed_means(spark.read.parquet(path), ["k", "j"], ["v", "w"], trim=5, rows="n")
+    got = {(r.k, r.j): r for r in means.collect()}
+    assert means._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    assert set(got) == {(k, j) for k, j, *_ in rows}
+    for key, r in got.items():
+        own = [v for k, j, v, _ in rows if (k, j) == key]
+        kept = sorted(v for v in own if v is not None and not math.isnan(v))[5:-5]
+        assert r.n == len(own)
+        assert (r.mean_v is None) == (not kept) and (not kept or abs(r.mean_v - sum(kept) / len(kept)) < 1e-9)
+    assert trimmed_means(spark.read.parquet(path), ["k"], ["v"]).where("k = 'empty'").count() == 0
