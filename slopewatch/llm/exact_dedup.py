@@ -57,16 +57,24 @@ def mark_exact_duplicates(df: DataFrame, text: str = "text", row_id: str = "doc_
         F.col("row_id").alias(row_id),
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("bigint")).alias("group_size"),
-        (keep == F.col("row_id")).alias("kept"),
+        keep.eqNullSafe(F.col("row_id")).alias("kept"),
         "text_sha256",
     )
 
 
 def drop_exact_duplicates(df: DataFrame, text: str = "text", row_id: str = "doc_id", salts: int = 32) -> DataFrame:
-    """The rows of ``df`` that stay, with all their columns.
+    """One row of each distinct text, the one with the largest id, with all its columns.
 
-    Only rows that are not their group's survivor are looked up, by id, so the
-    rows that stay are never shuffled with their texts when few ids are dropped.
+    Rows go by id and text together, so an id that has two texts loses neither.
+    Of rows that repeat both, any one stays. Only rows that have copies are
+    looked up, so the others are never shuffled when few are dropped.
     """
-    dropped = mark_exact_duplicates(df, text, row_id, salts).where(~F.col("kept")).select(row_id)
-    return df.join(dropped, row_id, "left_anti")
+    marks = mark_exact_duplicates(df, text, row_id, salts).where("group_size > 1")
+    marks = cut_lineage(marks.select(F.col(row_id).alias("copy_id"), F.col("text_sha256").alias("copy_sha256"), "kept"))
+    same = F.col(row_id).eqNullSafe(F.col("copy_id")) & (F.sha2(F.coalesce(F.col(text), F.lit("")), 256) == F.col("copy_sha256"))
+    left = df.join(marks.where(~F.col("kept")), same, "left_anti")
+    repeated = marks.where("kept").groupBy("copy_id", "copy_sha256").count().where("count > 1").drop("count")
+    if repeated.isEmpty():
+        return left
+    again = left.join(repeated, same).dropDuplicates(["copy_id", "copy_sha256"]).drop("copy_id", "copy_sha256")
+    return left.join(repeated, same, "left_anti").unionByName(again)

@@ -136,8 +136,10 @@ def language_column(
 
     The model is fitted on about ``per_language`` rows of each value of
     ``lang`` among the rows that satisfy ``learn``, and then reads every whole
-    text. Texts that are null or have no letter are ``und`` with score 0, as is
-    every text when nothing is labelled. Other columns are ignored.
+    text. Texts that are null or have no letter are ``und`` with score 0. When
+    nothing is labelled, ``lang`` is null for all others. Equal texts get equal
+    results; of equally likely languages the first in order is taken. Other
+    columns are ignored.
     """
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     labelled = df.where(learn & readable if learn is not None else readable).select(
@@ -148,7 +150,7 @@ def language_column(
     rows = labelled.where("lang is not null").join(chosen, "labelled_id", "left_semi").toArrow()
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not rows.num_rows:
-        return unknown
+        return F.when(~readable, unknown).otherwise(F.struct(F.lit(None).cast("string").alias("lang"), F.lit(0.0).alias("score")))
     rows = rows.sort_by("labelled_id")
     model = fit_languages(rows["labelled_text"].combine_chunks(), rows["lang"].to_pylist())
 

@@ -168,6 +168,25 @@ def near_links(fingerprints: DataFrame, max_distance: int, block_rows: int = 1 <
     )
 
 
+def _grouped_rows(df: DataFrame, text: str, row_id: str, words_per_shingle: int, max_distance: int, block_rows: int) -> DataFrame:
+    """Per row: ``row_id``, ``fp``, its group's smallest id as ``component_id`` and smallest fingerprint as ``component``.
+
+    Groups are told apart by fingerprints, as two of them can share an id that repeats.
+    """
+    rows = cut_lineage(
+        df.select(F.col(row_id).alias("row_id"), fingerprint_column(F.col(text), words_per_shingle).alias("fp"))
+    )
+    nodes = cut_lineage(rows.groupBy("fp").agg(F.min("row_id").alias("smallest")))
+    links = near_links(nodes.select("fp", F.col("fp").alias("node")), max_distance, block_rows)
+    found = connected_components(links)
+    linked = found.select(F.col("node").alias("fp"), "component").union(found.select("component", "component").distinct())
+    ids = linked.join(nodes, "fp").groupBy("component").agg(F.min("smallest").alias("component_id"))
+    named = nodes.join(linked.join(ids, "component"), "fp", "left").select(
+        "fp", F.coalesce("component_id", "smallest").alias("component_id"), F.coalesce("component", "fp").alias("component")
+    )
+    return rows.join(named, "fp")
+
+
 def near_duplicate_groups(
     df: DataFrame,
     text: str = "text",
@@ -181,23 +200,39 @@ def near_duplicate_groups(
     Rows are linked when their fingerprints differ by at most ``max_distance``
     bits, directly or through other rows; a row without near copies is its own
     group. Null and empty texts have fingerprint zero and are linked like any
-    other. Other columns are ignored, whatever their names.
+    other. Rows that repeat an id are linked by their own texts only. Other
+    columns are ignored, whatever their names.
     """
-    rows = cut_lineage(
-        df.select(F.col(row_id).alias("row_id"), fingerprint_column(F.col(text), words_per_shingle).alias("fp"))
-    )
-    nodes = cut_lineage(rows.groupBy("fp").agg(F.min("row_id").alias("node")))
-    components = connected_components(near_links(nodes, max_distance, block_rows))
-    named = nodes.join(components, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return rows.join(named, "fp").select(
+    return _grouped_rows(df, text, row_id, words_per_shingle, max_distance, block_rows).select(
         F.col("row_id").alias(row_id),
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
 
 
-def drop_near_duplicates(df: DataFrame, text: str = "text", row_id: str = "doc_id", **how) -> DataFrame:
-    """The rows of ``df`` whose id is the smallest of its group, with all their columns."""
-    groups = near_duplicate_groups(df, text, row_id, **how)
-    dropped = groups.where(F.col("component_id") != F.col(row_id)).select(row_id)
-    return df.join(dropped, row_id, "left_anti")
+def drop_near_duplicates(
+    df: DataFrame,
+    text: str = "text",
+    row_id: str = "doc_id",
+    words_per_shingle: int = 4,
+    max_distance: int = 4,
+    block_rows: int = 1 << 15,
+) -> DataFrame:
+    """One row of each near-duplicate group, the one with the smallest id, with all its columns.
+
+    Where an id has several texts, each is judged by its own fingerprint; of
+    those in one group that of the smallest fingerprint stays, and of rows with
+    the same id and fingerprint any one.
+    """
+    groups = cut_lineage(_grouped_rows(df, text, row_id, words_per_shingle, max_distance, block_rows))
+    groups = groups.select(F.col("row_id").alias("member_id"), F.col("fp").alias("member_fp"), "component_id", "component")
+    several = groups.groupBy("member_id").count().where("count > 1").select("member_id")
+    own = F.col(row_id) == F.col("member_id")
+    left = df.join(groups.where("component_id != member_id").select("member_id"), own, "left_anti")
+    if several.isEmpty():
+        return left
+    first = F.min(F.struct("member_id", "member_fp"))
+    stays = groups.groupBy("component").agg(first.alias("stays")).select("stays.*")
+    again = df.join(several, own, "left_semi").withColumn("own_fp", fingerprint_column(F.col(text), words_per_shingle))
+    again = again.join(stays, own & (F.col("own_fp") == F.col("member_fp"))).dropDuplicates(["member_id", "member_fp"])
+    return left.join(several, own, "left_anti").unionByName(again.drop("member_id", "member_fp", "own_fp"))

@@ -35,3 +35,17 @@ def test_each_stage_removes_what_it_should(spark):
         kept -= dropped
         assert {r.doc_id for r in left.collect()} == kept
     assert {r.doc_id for r in corpus_pipeline.run(spark, root).collect()} == kept
+
+
+def test_unlabelled_and_odd_documents(spark, docs, odd_texts):
+    rng = random.Random(6)
+    rows = [(i, prose("en", rng, 100)) for i in range(20)]
+    odd = [(100 + i, t) for i, t in enumerate(odd_texts)]
+    twice = docs([*rows, *rows, *odd]).selectExpr("doc_id", "text", "cast(null as string) lang", "source", "n_chars")
+    for table, kept in ((twice, set(range(20))), (twice.where("false"), set())):
+        root = tempfile.mkdtemp(prefix="corpus-")
+        table.write.parquet(f"{root}/documents.parquet")
+        spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{root}/labels.parquet")
+        packed = [r.doc_id for r in corpus_pipeline.run(spark, root).where("start = 0").collect()]
+        assert len(packed) == len(set(packed))
+        assert {i for i in packed if i < 100} == kept
