@@ -97,5 +97,5 @@ def trimmed_means(
         means.append(F.when(left > 0, kept.cast("double") / left.cast("double")).alias(f"{prefix}{c}"))
     found = picked.mapInArrow(reduce, ", ".join(fields)).groupBy(*keys).agg(*sums)
     if rows is None:
-        found = found.where(F.greatest(*[F.col(f"_n{i}") for i in range(len(value_cols))]) > 0)
+        found = found.where(" + ".join(f"_n{i}" for i in range(len(value_cols))) + " > 0")
     return found.select(*keys, *([F.col("_rows").alias(rows)] if rows else []), *means)
