@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -23,22 +23,27 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span"
-    " strike strong sub sup time tt u var wbr".split()
+# Elements that stand on lines of their own; all others, unknown ones included, are part of a line.
+BLOCKS = set(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption figure"
+    " footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre search"
+    " section select summary table tbody td tfoot th thead tr ul".split()
 )
-ASIDE = set("nav footer aside form button select option dialog menu head fieldset datalist audio video canvas".split())
-# Words in a class, id or role that mark a part of the page which is not its article.
+# Parts that never hold the article, however much text they have.
+NEVER = set("nav footer button select option menu head datalist audio video canvas".split())
+ASIDE = set("aside form dialog fieldset".split())
+# Words in a class, id or role that name a part of the page which is not its article.
 ASIDE_NAMES = set(
     "ad ads advert advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice"
     " alert popup modal overlay newsletter subscribe subscription signup login search share sharing social related"
     " recommended trending menu nav navbar navigation breadcrumb breadcrumbs pagination pager sidebar rail widget"
-    " footer masthead comment comments disqus replies respond complementary contentinfo".split()
+    " footer masthead comment comments feedback disqus replies respond complementary contentinfo top bottom".split()
 )
+ARTICLE_NAMES = set("article content entry main page post story text".split())
 # With one of these words a class says how the page is laid out, as in "has-sidebar".
 LAYOUT = set("has with without no is hide show".split())
-# Parts that never hold the article, however much text they have.
-NEVER = set("nav footer button select option menu head datalist audio video canvas".split())
+# What text counts for in a part named like one beside the article, and in one whose name only mentions such a part.
+BESIDE, MENTIONED = 0.1, 0.5
 # Elements that a new element of the listed kinds ends without an end tag.
 ENDED_BY = {
     "li": {"li"},
@@ -54,152 +59,157 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Element(NamedTuple):
-    """An open element with the block tags and the numbers of all elements from the root to it."""
+    """An element: the number of the one around it, and what holds for all text in it."""
 
     tag: str
-    path: tuple[str, ...]
-    elements: tuple[int, ...]
-    asides: tuple[int, ...]  # those of the elements that are marked as parts beside the article
+    parent: int
+    block: str  # tag of the innermost block
+    path: int  # number of the tag path from the root
+    share: float  # what its text counts for
+    article: bool
+    heading: bool
     never: bool
     link: bool
 
 
-ROOT = Element("", (), (0,), (), False, False)
-
-
-@dataclass
-class Node:
-    """A piece of text between two tags: where it stands and the block it belongs to."""
+class Text(NamedTuple):
+    """A piece of text between two tags: the number of its element and of the line it belongs to."""
 
     text: str
-    place: Element
-    block: int
+    element: int
+    line: int
 
-    @property
-    def path(self) -> tuple[str, ...]:
-        return self.place.path
 
-    @property
-    def elements(self) -> tuple[int, ...]:
-        return self.place.elements
+def name_share(tag: str, attributes: str) -> float:
+    """What the text of an element counts for by its class, id and role.
 
-
-def beside_article(tag: str, attributes: str) -> bool:
-    """Whether a class, id or role marks an element as a part beside the article."""
-    names = [set(re.split(r"[^a-z]+", name)) for v in _NAMES.findall(attributes) for name in v.lower().strip("\"'").split()]
-    return tag not in WHOLE and any(words & ASIDE_NAMES and not words & LAYOUT for words in names)
-
-
-def outside_asides(nodes: list[Node]) -> list[Node]:
-    """The texts that are in no part beside the article.
-
-    Where these parts hold nearly all text of the page, one of them is
-    around the article, such as a form around the whole page. The texts of that
-    one stay, without those of further such parts in it.
+    The last word of a name says what a part is ("cookie-notice"), those before
+    it only what it is about ("social-studies").
     """
-    sizes: dict[tuple[int, ...], int] = {}
-    article: set[tuple[int, ...]] = set()
-    for n in nodes:
-        if not n.place.link and not n.text.isspace():
-            sizes[n.place.asides] = sizes.get(n.place.asides, 0) + len(n.text)
-            if ARTICLE & set(n.path):
-                article.add(n.place.asides)
-    least = 0.2 * sum(sizes.values())
-    around: tuple[int, ...] = ()
-    if sizes and sizes.get((), 0) < least and () not in article:
-        large = [a for a, size in sizes.items() if size >= least] or list(sizes)
-        around = min(large, key=lambda a: (a not in article, len(a), -sizes[a]))
-    return [n for n in nodes if set(n.place.asides) <= set(around)]
-
-
-def text_nodes(page: str) -> list[Node]:
-    """All texts of a page outside scripts, comments and parts beside the article."""
-    nodes: list[Node] = []
-    stack = [ROOT]
-    block = made = at = 0
+    share = 1.0
+    if tag in WHOLE:
+        return share
+    for value in _NAMES.findall(attributes):
+        for name in value.lower().strip("\"'").split():
+            words = [w for w in re.split(r"[^a-z]+", name) if w]
+            if not words or words[-1] in ARTICLE_NAMES or LAYOUT & set(words):
+                continue
+            if words[-1] in ASIDE_NAMES:
+                share = BESIDE
+            elif ASIDE_NAMES & set(words):
+                share = min(share, MENTIONED)
+    return share
+
+
+def parse(page: str) -> tuple[list[Element], list[Text]]:
+    """The elements of a page in the order of their start tags, and all texts that may belong to an article."""
+    elements = [Element("", 0, "", 0, 1.0, False, False, False, False)]
+    texts: list[Text] = []
+    paths: dict[tuple[int, str, float], int] = {}
+    stack, opened = [0], Counter()
+    line = at = 0
+
+    def close() -> str:
+        tag = elements[stack.pop()].tag
+        opened[tag] -= 1
+        return tag
+
     for m in [*_MARKUP.finditer(page), None]:
         text = page[at : m.start() if m else len(page)]
-        if text and not stack[-1].never:
-            nodes.append(Node(html.unescape(text), stack[-1], block))
+        if text and not elements[stack[-1]].never:
+            texts.append(Text(html.unescape(text), stack[-1], line))
         if not m:
             break
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
-        inline = tag in INLINE
-        block += not inline
+        block = tag in BLOCKS
+        line += block
         if tag in VOID:
             continue
         if m[2]:
-            if any(e.tag == tag for e in stack):
-                while stack.pop().tag != tag:
+            if opened[tag]:
+                while close() != tag:
                     pass
             continue
-        if not inline and stack[-1].path[-1:] == ("p",):  # a new block ends an open paragraph
-            while stack.pop().tag != "p":
+        if block and elements[stack[-1]].block == "p":  # a new block ends an open paragraph
+            while close() != "p":
                 pass
-        if stack[-1].tag in ENDED_BY and tag in ENDED_BY[stack[-1].tag]:
-            stack.pop()
-        over = stack[-1]
-        aside = tag in ASIDE or (tag == "header" and not ARTICLE & set(over.path)) or beside_article(tag, m[4] or "")
-        made += 1
-        path = over.path if inline else (*over.path, tag)
-        asides = (*over.asides, made) if aside else over.asides
-        stack.append(Element(tag, path, (*over.elements, made), asides, over.never or tag in NEVER, over.link or tag == "a"))
-    return outside_asides(nodes)
-
-
-def content_paths(nodes: list[Node]) -> set[tuple[str, ...]]:
+        if tag in ENDED_BY.get(elements[stack[-1]].tag, ()):
+            close()
+        over = elements[stack[-1]]
+        beside = tag in ASIDE or (tag == "header" and not over.article)
+        share = BESIDE if beside else name_share(tag, m[4] or "")
+        path = paths.setdefault((over.path, tag if block else "", share), len(paths) + 1) if block or share < 1 else over.path
+        elements.append(
+            Element(
+                tag, stack[-1], tag if block else over.block, path, over.share * share, over.article or tag in ARTICLE,
+                over.heading or tag in HEADINGS, over.never or tag in NEVER, over.link or tag == "a",
+            )
+        )
+        stack.append(len(elements) - 1)
+        opened[tag] += 1
+    return elements, texts
+
+
+def content_paths(elements: list[Element], texts: list[Text]) -> set[int]:
     """The tag paths that carry the article.
 
     Per path, text length and punctuation marks are each divided by the number
-    of texts; both ratios are smoothed over neighbouring texts, multiplied, and
-    kept from a share of their text-weighted mean on.
+    of texts; both ratios are smoothed over neighbouring texts, multiplied with
+    each other and with what the names of the path's elements make its text
+    count for, and kept from a share of their text-weighted mean on.
     """
-    filled = [n for n in nodes if not n.text.isspace()]
-    paths = list(dict.fromkeys(n.path for n in filled))
-    if not paths:
+    filled = [t for t in texts if not t.text.isspace()]
+    if not filled:
         return set()
-    at = np.array([paths.index(n.path) for n in filled])
-    lengths = np.array([len(n.text) for n in filled], float)
-    marks = np.array([len(_PUNCTUATION.findall(n.text)) for n in filled], float)
+    paths, at = np.unique([elements[t.element].path for t in filled], return_inverse=True)
+    lengths = np.array([len(t.text) for t in filled], float)
+    marks = np.array([len(_PUNCTUATION.findall(t.text)) for t in filled], float)
     times = np.bincount(at)
     ratios = [(np.bincount(at, v) / times)[at] for v in (lengths, marks + 1)]
     smooth = [np.convolve(np.pad(r, 1, "edge"), [0.25, 0.5, 0.25], "valid") for r in ratios]
-    fused = np.bincount(at, smooth[0] * smooth[1]) / times
+    shares = np.array([elements[t.element].share for t in filled])
+    fused = np.bincount(at, smooth[0] * smooth[1] * shares) / times
     limit = 0.25 * np.average(fused[at], weights=lengths)
-    return {p for p, score in zip(paths, fused) if score >= limit}
+    return set(paths[fused >= limit].tolist())
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
-    nodes = text_nodes(page or "")
-    chosen = content_paths(nodes)
-    weights: dict[int, int] = {}
-    wholes = {0}
-    total = 0
-    for n in nodes:
-        if n.path in chosen:
-            total += len(n.text)
-            for e in n.elements:
-                weights[e] = weights.get(e, 0) + len(n.text)
-            wholes |= {e for e, tag in zip(n.elements[1:], n.path) if tag in ("html", "body")}
+    elements, texts = parse(page or "")
+    chosen = content_paths(elements, texts)
+    held, last = [0] * len(elements), list(range(len(elements)))
+    total = in_article = 0
+    for t in texts:
+        if elements[t.element].path in chosen:
+            held[t.element] += len(t.text)
+            total += len(t.text)
+            in_article += len(t.text) * elements[t.element].article
+    for e in range(len(elements) - 1, 0, -1):  # elements are numbered from the outside in
+        held[elements[e].parent] += held[e]
+        last[elements[e].parent] = max(last[elements[e].parent], last[e])
     # The innermost element with nearly all of the chosen text is the article's: all that is in it belongs to the article.
-    around = max((e for e, w in weights.items() if w >= 0.9 * total), default=None)
+    around = max((e for e, size in enumerate(held) if size >= 0.9 * total), default=0)
     # Without an element of its own the article shares the page with lists of links.
-    shared = around in wholes
-    blocks: dict[int, list[Node]] = {}
-    for n in nodes:
-        blocks.setdefault(n.block, []).append(n)
-    lines = []
-    for parts in blocks.values():
-        path = parts[0].path
-        inside = any(around in n.elements for n in parts)
-        links = all(n.place.link or n.text.isspace() for n in parts)
-        if path in chosen or ARTICLE & set(path) or (inside and (not shared or HEADINGS & set(path) or not links)):
-            lines.append(" ".join("".join(n.text for n in parts).split()))
-    return "\n".join(line for line in lines if line)
+    shared = elements[around].tag in ("", "html", "body")
+    marked = in_article >= 0.5 * total  # an element says where the article is
+    # Text that counts for much less than the article's stands beside it.
+    least = 0.3 * max((elements[t.element].share for t in texts if elements[t.element].path in chosen), default=1)
+    lines: dict[int, list[Text]] = {}
+    for t in texts:
+        if elements[t.element].share >= least:
+            lines.setdefault(t.line, []).append(t)
+    out = []
+    for parts in lines.values():
+        places = [elements[t.element] for t in parts]
+        inside = any(around <= t.element <= last[around] for t in parts)
+        links = all(e.link or t.text.isspace() for e, t in zip(places, parts))
+        wanted = places[0].path in chosen or (inside and (not shared or places[0].heading or not links))
+        if total and (any(e.article for e in places) or (wanted and not marked)):
+            out.append(" ".join("".join(t.text for t in parts).split()))
+    return "\n".join(line for line in out if line)
 
 
 def main_text_column(page: Column) -> Column:
