@@ -56,14 +56,16 @@ def _histogram(rows: DataFrame, places: list[int]) -> tuple[np.ndarray, np.ndarr
 def find_splitters(rows: DataFrame, parts: int, tolerance: float, probes: int = 12) -> tuple[list[int], np.ndarray]:
     """Places that cut ``rows`` (``key``, ``tie``, ``size``) into parts of equal bytes, and the rows before each.
 
-    Every splitter starts with the whole range. A round counts the exact bytes
+    Every splitter starts with the range of all keys. A round counts the exact bytes
     before a few places within each open range and keeps the gap that holds the
     splitter's target, until a counted place is within ``tolerance`` of a part's
     size or no row is left between the two ends.
     """
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    total, least, most = rows.agg(F.sum("size"), F.min("key"), F.max("key")).first()
+    total = total or 0
     targets = [total * i / parts for i in range(1, parts)]
-    low, high = [0] * len(targets), [1 << 128] * len(targets)
+    ends = ((least or 0) + (1 << HALF - 1)) << HALF, ((most or 0) + (1 << HALF - 1) + 1) << HALF
+    low, high = [ends[0]] * len(targets), [ends[1]] * len(targets)
     low_size, high_size = [0] * len(targets), [total] * len(targets)
     found: dict[int, tuple[int, int]] = {}
     low_rows: list[int] = [0] * len(targets)
@@ -74,18 +76,16 @@ def find_splitters(rows: DataFrame, parts: int, tolerance: float, probes: int =
             {low[i] + (high[i] - low[i]) * j // (probes + 1) for i in open_ for j in range(1, probes + 1)} - {0}
         )
         size, n = _histogram(rows, places)
-        for i in open_:
-            for place, s, c in zip(places, size, n):
-                if low[i] < place < high[i]:
-                    if s <= targets[i]:
-                        low[i], low_size[i], low_rows[i] = place, int(s), int(c)
-                    else:
-                        high[i], high_size[i], high_rows[i] = place, int(s), int(c)
-                        break
-            ends = [(abs(low_size[i] - targets[i]), low[i], low_rows[i])]
+        # bytes before a place never fall from one place to the next, so each target lies between two of them
+        for i, at in zip(open_, np.searchsorted(size, [targets[i] for i in open_], "right").tolist()):
+            if at and places[at - 1] > low[i]:
+                low[i], low_size[i], low_rows[i] = places[at - 1], int(size[at - 1]), int(n[at - 1])
+            if at < len(places) and places[at] < high[i]:
+                high[i], high_size[i], high_rows[i] = places[at], int(size[at]), int(n[at])
+            near = [(abs(low_size[i] - targets[i]), low[i], low_rows[i])]
             if high_rows[i] is not None:
-                ends.append((abs(high_size[i] - targets[i]), high[i], high_rows[i]))
-            near = min(ends)
+                near.append((abs(high_size[i] - targets[i]), high[i], high_rows[i]))
+            near = min(near)
             one_row = high_rows[i] is not None and high_rows[i] - low_rows[i] <= 1
             if near[0] <= tolerance * total / parts or one_row or high[i] - low[i] <= 1:
                 found[i] = near[1:]

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from slopewatch.llm import shards
 from slopewatch.llm.shards import shard_rows
 
 
@@ -38,3 +41,20 @@ def test_null_keys_empty_texts_and_tables(docs):
     few = shard_rows(docs([(None, "a"), (3, None), (3, "")]), 4, F.lit(8)).collect()
     assert len(few) == 3 and {r.slot for r in few} <= {0, 1}
     assert shard_rows(docs([]), 4, F.lit(8)).collect() == []
+
+
+def test_search_for_many_boundaries(spark, monkeypatch):
+    """A simulated histogram of 10^12 bytes in rows of ten, evenly over the keys."""
+    first = 1 << 127
+    rows = 10**11
+
+    def before(_, places):
+        n = np.array([min(rows, max(0, (p - first) >> 64)) for p in places])
+        return n * 10, n
+
+    monkeypatch.setattr(shards, "_histogram", before)
+    table = spark.createDataFrame([(0, 0, 10**12 - 10), (rows - 1, 0, 10)], "key bigint, tie bigint, size bigint")
+    began = time.process_time()
+    places, n = shards.find_splitters(table, 30_000, 0.002)
+    assert time.process_time() - began < 30
+    assert len(places) == 29_999 and np.abs(np.diff(n) * 10 - 10**12 / 30_000).max() <= 0.005 * 10**12 / 30_000
