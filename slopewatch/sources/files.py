@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyarrow import ArrowInvalid, fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def open_root(root: str) -> tuple[fs.FileSystem, str]:
@@ -46,15 +49,18 @@ def write_files(df: DataFrame, root: str, path_col: str, body_col: str) -> None:
         root = default.resolve(posixpath.abspath(root)).toString()
     open_root(root)  # an unsupported root fails here, before any task starts
 
-    def write_partition(rows) -> None:
+    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = open_root(root)
-        for name, body in rows:
-            target = inside(base, name)
-            folder, last = posixpath.split(target)
-            store.create_dir(folder, recursive=True)
-            part = f"{folder}/.{last}.{uuid.uuid4().hex}"
-            with store.open_output_stream(part) as out:
-                out.write(body.encode() if isinstance(body, str) else bytes(body))
-            store.move(part, target)
-
-    df.select(path_col, body_col).foreachPartition(write_partition)
+        for batch in batches:
+            for name, body in zip(*(column.to_pylist() for column in batch.columns)):
+                target = inside(base, name)
+                folder, last = posixpath.split(target)
+                store.create_dir(folder, recursive=True)
+                part = f"{folder}/.{last}.{uuid.uuid4().hex}"
+                with store.open_output_stream(part) as out:
+                    out.write(body.encode() if isinstance(body, str) else body)
+                store.move(part, target)
+            yield batch.select([0])
+
+    # a write that keeps nothing runs the tasks, and fills in what the caller observes on ``df``
+    df.select(F.col(path_col).alias("path"), body_col).mapInArrow(write_batches, "path string").write.format("noop").mode("overwrite").save()

@@ -64,6 +64,25 @@ def test_archived_reports_take_the_values_of_their_slot(spark):
     assert tuple(counts) == (2, 1, 3, 1)
 
 
+def test_repair_of_one_day_in_place(spark, scratch_dir):
+    root = f"{scratch_dir}/reports+1"
+    other = {"t__amhist__2025__0330__0000": report(("x", "old", "1")), "u__amhist__2025__0331__0000": report(("q", "old", "1"))}
+    xml_reports.write_documents(files(spark, **ARCHIVE, **other), root, "path")
+    untouched = f"{root}/t/amhist/2025/0330/0000_10min_a_ds_data.xml"
+    os.chmod(untouched, 0)
+    before = os.stat(untouched)
+    day = SLOT.date()
+    read = {r.path: r.xml for r in xml_reports.read_archive(spark, root, day, day).collect()}
+    assert read == {r.path: r.xml for r in files(spark, **ARCHIVE, **other).collect() if "/0331/" in r.path}
+    counts, broken = reports.repair_archive(stored(spark, ("x", SLOT, "b", "9"), ("x", SLOT - dt.timedelta(days=1), "b", "8")), root, day, day)
+    assert counts == {"documents": 3, "repaired": 1, "sensors": 5, "patched": 1}
+    assert [r.path for r in broken.collect()] == ["t/amhist/2025/0331/0010_10min_a_ds_data.xml"]
+    with open(f"{root}/t/amhist/2025/0331/0000_10min_a_ds_data.xml", encoding="utf-8") as f:
+        assert ">9</sensor>" in f.read()
+    assert os.stat(untouched) == before
+    assert xml_reports.read_archive(spark, root, dt.date(2024, 1, 1), dt.date(2024, 1, 2)).count() == 0
+
+
 def test_archive_inventory_counts_files_by_day(spark):
     extra = spark.createDataFrame([("t/amhist/2025/0331/0020_10min_a_ds_data.xml.bak", "")], "path string, xml string")
     rows = {r.day: r for r in reports.archive_inventory(files(spark, **ARCHIVE).unionByName(extra)).collect()}
@@ -124,7 +143,9 @@ def test_rewritten_reports_keep_what_is_not_patched(spark, scratch_dir):
     res = stored(spark, ("x", SLOT, "a", None), ("y", SLOT, "a", ""))
     docs = {r.out_path: r.xml for r in reports.publish_documents(current, res, RUN).collect()}
     assert docs == {p: ODD_PATCHED for p in ("t/10min_a_ds_data.xml", "t/amhist/2025/0331/0003_10min_a_ds_data.xml")}
-    reports.run_publish(current, res, RUN, scratch_dir)
+    counts = reports.run_publish(current, res, RUN, scratch_dir)
+    found = reports.run_counts(current, res, RUN).agg(F.sum("templates"), F.sum("sensors"), F.sum("patched")).first()
+    assert (counts["documents"], counts["sensors"], counts["patched"]) == tuple(found)
     for path, xml in docs.items():
         with open(os.path.join(scratch_dir, path), encoding="utf-8", newline="") as f:
             assert f.read() == xml
