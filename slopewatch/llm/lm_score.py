@@ -19,6 +19,8 @@ GROUP_BYTES = 8 << 20
 # The first two rows of every count table: all words, and the starts of texts.
 TOTAL, START = 0, 1
 GAP, LETTER, ALONE = 0, 1, 2
+# Single words count as much in the background model as so many occurrences of the word before.
+TRUST = 5.0
 
 
 def _kinds() -> np.ndarray:
@@ -100,7 +102,7 @@ def own_counts(grams: Grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, np.where(grams.before == START, 1, np.roll(word, 1)), pair
 
 
-def losses(word, total, before, pair, usual, trust: float = 5.0, spare: float = 0.1) -> np.ndarray:
+def losses(word, total, before, pair, usual, trust: np.ndarray | float, spare: float = 0.1) -> np.ndarray:
     """Minus the log probability of each word after the word before it, from how often these occur.
 
     A share ``spare`` of the single words' probability goes by their ``usual``
@@ -111,12 +113,26 @@ def losses(word, total, before, pair, usual, trust: float = 5.0, spare: float =
     return -np.log((pair + trust * alone) / (before + trust))
 
 
+def pack_bytes(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes that compress well: first all lowest bytes, then all second ones, and so on.
+
+    Most counts are small and most steps between sorted hashes leave the high
+    bytes empty, so what is sent is little more than the bytes that differ.
+    """
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack_bytes(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def loss_differences(df: DataFrame, target: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
     """``row_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``difference`` of each row of ``df``.
 
     One model is fitted on the rows whose id is in ``target`` and one on all
-    rows, with the same words, order and smoothing, and with the background
-    counts scaled to the target's total so that both are smoothed alike. The
+    rows, with the same words and order. The target's model trusts single words
+    less in proportion to its size, so that both are smoothed alike. The
     models know every word and word pair of the corpus. A text is scored by what
     the other texts hold: its own occurrences are taken off first, or texts of
     the target would be close to it only for being in it. Losses are means per
@@ -140,21 +156,23 @@ def loss_differences(df: DataFrame, target: DataFrame, text: str = "text", row_i
         both = count_grams(grams, chosen), count_grams(grams, np.ones(len(chosen), bool))
         ranges = (grams.hashes >> shift).astype(np.int64)
         cuts = np.r_[np.flatnonzero(np.r_[True, ranges[1:] != ranges[:-1]]), len(ranges)]
-        columns = [[a[i:j].tobytes() for i, j in zip(cuts, cuts[1:])] for a in (grams.hashes, *(c.astype(np.int32) for c in both))]
+        steps = np.diff(grams.hashes, prepend=np.uint64(0))
+        steps[cuts[:-1]] = grams.hashes[cuts[:-1]]
+        columns = [[pack_bytes(a[i:j]) for i, j in zip(cuts, cuts[1:])] for a in (steps, *(c.astype(np.int32) for c in both))]
         part = np.full(len(cuts) - 1, texts["part"][0].as_py() if len(texts) else 0, np.int32)
         kept = slice(None) if len(texts) else slice(0)
         arrays = [pa.array(part[kept]), pa.array(ranges[cuts[:-1]][kept]), *(pa.array(c[kept], pa.binary()) for c in columns)]
         return pa.table(arrays, ["part", "range", "hashes", "wanted", "everything"])
 
     def add_up(counted: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(b.as_buffer(), np.uint64) for b in counted["hashes"]]
+        hashes = [np.cumsum(unpack_bytes(b.as_buffer(), np.uint64)) for b in counted["hashes"]]
         cuts = np.cumsum([len(h) for h in hashes])[:-1]
         _, at = np.unique(np.concatenate(hashes), return_inverse=True)
         totals = []
         for name in ("wanted", "everything"):
-            counts = np.concatenate([np.frombuffer(b.as_buffer(), np.int32) for b in counted[name]])
+            counts = np.concatenate([unpack_bytes(b.as_buffer(), np.int32) for b in counted[name]])
             summed = np.bincount(at, counts).astype(np.int64)[at]
-            totals.append(pa.array([part.tobytes() for part in np.split(summed, cuts)], pa.binary()))
+            totals.append(pa.array([pack_bytes(part) for part in np.split(summed, cuts)], pa.binary()))
         return pa.table([counted["part"], counted["range"], *totals], ["part", "range", "wanted", "everything"])
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
@@ -162,7 +180,8 @@ def loss_differences(df: DataFrame, target: DataFrame, text: str = "text", row_i
         chosen = pc.is_in(texts["row_id"], known["row_id"].combine_chunks().drop_null()).to_numpy()
         totals = known.filter(pc.is_valid(known["range"])).sort_by("range")
         wanted, everything = [
-            np.frombuffer(b"".join(totals[name].to_pylist()), np.int64) for name in ("wanted", "everything")
+            np.concatenate([np.empty(0, np.int64), *[unpack_bytes(b.as_buffer(), np.int64) for b in totals[name]]])
+            for name in ("wanted", "everything")
         ]
         sizes = np.diff(grams.edges)
         means = np.zeros((2, len(sizes)))
@@ -174,9 +193,10 @@ def loss_differences(df: DataFrame, target: DataFrame, text: str = "text", row_i
             inside = np.repeat(chosen, sizes)
             near = [wanted[at] - inside * mine for at, mine in zip(places, own)]
             far = [everything[at] - mine for at, mine in zip(places, own)]
-            scale = near[1] / np.maximum(far[1], 1)
-            for i, counts in enumerate((near, [c * scale for c in far])):
-                means[i] = sums_between(losses(*counts, usual), grams.edges) / np.maximum(sizes, 1)
+            learnt = near[1] > 0
+            trust = np.where(learnt, TRUST * near[1] / np.maximum(far[1], 1), TRUST)
+            for i, (counts, weight) in enumerate(((near, trust), ([c * learnt for c in far], TRUST))):
+                means[i] = sums_between(losses(*counts, usual, weight), grams.edges) / np.maximum(sizes, 1)
         columns = [texts["row_id"], pa.array(sizes), *(pa.array(m) for m in (*means, means[0] - means[1]))]
         return pa.table(columns, [row_id, *names])
 

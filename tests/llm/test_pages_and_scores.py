@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -39,6 +40,17 @@ PAGES = {
         f"<html><body>\n<p>{LONG}</p><p>{LONG}</p><ul><li>One</li></ul><table><tr><td>5</td></tr></table></body></html>",
         f"{LONG}\n{LONG}\nOne\n5",
     ),
+    "named after a school subject": (f'<article><p class="social-studies">{LONG}</p><p>{LONG}</p></article>', f"{LONG}\n{LONG}"),
+    "list article": (
+        f'<div class="recommended-reading-list-article"><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><div class="x">{LONG[:40]}</div>',
+        f"{LONG}\n{LONG}\n{LONG}\n{LONG[:40]}".strip(),
+    ),
+    "unknown elements": (f"<article><p>{LONG} <ruby>Ru<rt>by</rt></ruby> <x-note>stays</x-note> here.</p></article>", f"{LONG} Ruby stays here."),
+    "feedback, top and bottom": (
+        f'<div class="top">Hi, all.</div><div><p>{LONG}</p><p>{LONG}</p></div><div class="reader-feedback"><p>{LONG}</p></div>'
+        f'<div class="bottom">Bye, all.</div>',
+        f"{LONG}\n{LONG}",
+    ),
     "nothing": ("<nav>Menu</nav>", ""),
     "empty": ("", ""),
 }
@@ -56,6 +68,15 @@ def test_main_text_of_a_table(spark):
     assert got == {i: text for i, (_, text) in enumerate(PAGES.values())} | {99: ""}
 
 
+@pytest.mark.parametrize("part", ["<div>", "<div>word ", "<b>x", "<td>", "</i>", "<p class=ad>no", "<"])
+def test_broken_pages_take_no_longer_than_others(part):
+    page = f"<article><p>{LONG}</p>" + part * 20_000
+    began = time.process_time()
+    assert main_text(page).startswith(LONG)
+    assert time.process_time() - began < 5
+    assert main_text(part * 3) is not None
+
+
 def plain_losses(texts, wanted, i):
     """Mean losses per word of text ``i`` under models of the other texts, straight from their definition."""
     split = [re.findall(r"[^\W_]+|[^\w\s]", (t or "").lower()) for t in texts]
@@ -69,12 +90,12 @@ def plain_losses(texts, wanted, i):
         models.append((words, pairs, words.total() - words[""]))
     scale = models[0][2] / max(1, models[1][2])
     means = []
-    for (words, pairs, total), by in zip(models, (1, scale)):
+    for (words, pairs, total), trust in zip(models, (5 * scale, 5)):
         loss = 0
         for pair in zip(["", *split[i]], split[i]):
             often = usual[pair[1]] / usual.total()
             alone = 0.9 * words[pair[1]] / total + 0.1 * often
-            loss -= math.log((by * pairs[pair] + 5 * alone) / (by * words[pair[0]] + 5))
+            loss -= math.log((pairs[pair] + trust * alone) / (words[pair[0]] + trust))
         means.append(loss / max(1, len(split[i])))
     return len(split[i]), *means
 
