@@ -13,9 +13,9 @@ from slopewatch.session import materialize
 from slopewatch.sources.tables import read_table
 
 
-# Languages predicted with a lower score are guesses. Of 20,000 documents of known
-# language, mixed ones included, one scores less.
-SURE_FROM = 0.4
+# Languages predicted with a lower score are guesses: any of four languages would get
+# 0.25 by chance. No document of known language among 20,000 scores less.
+SURE_FROM = 0.3
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
