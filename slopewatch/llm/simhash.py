@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ from slopewatch.llm.staging import cut_lineage
 BITS = 64
 # Shingles hashed at a time, so that a very long text needs no more memory than others.
 BLOCK = 1 << 15
+# Filing a fingerprint under one more key takes about as long as so many comparisons.
+COMPARISONS_PER_KEY = 1000
 # What names a bucket: a segment key and, for large ones, a pair of blocks.
 CELL = ["key", "first", "second"]
 
@@ -58,28 +61,48 @@ def fingerprint_column(text: Column, words_per_shingle: int = 4) -> Column:
     return simhash(text)
 
 
-def segment_keys(fp: Column, max_distance: int) -> Column:
+def _segments(count: int, max_distance: int) -> list[tuple[int, int, int]]:
+    """First bit, end and radius of ``count`` segments of which two near fingerprints share at least one.
+
+    Their differing bits cannot exceed the radius in every segment at once.
+    """
+    radius, more = divmod(max_distance, count)
+    bounds = [BITS * i // count for i in range(count + 1)]
+    return [(low, high, radius - (i > more)) for i, (low, high) in enumerate(zip(bounds, bounds[1:])) if radius >= (i > more)]
+
+
+def segment_count(fingerprints: int, max_distance: int) -> int:
+    """The number of segments with the least work for a table of so many fingerprints.
+
+    Few wide segments need more keys per fingerprint; in many narrow ones the
+    buckets, and with them the comparisons, grow with the table.
+    """
+
+    def work(count: int) -> float:
+        total = 0.0
+        for low, high, radius in _segments(count, max_distance):
+            keys = sum(comb((high - low) // 2, turned) for turned in range(radius + 1))
+            total += keys * (COMPARISONS_PER_KEY + fingerprints * keys / 2 ** (high - low))
+        return total
+
+    return min(range(max(2, max_distance // 2 + 1), 1, -1), key=work)
+
+
+def segment_keys(fp: Column, max_distance: int, count: int) -> Column:
     """Keys under which any two fingerprints at most ``max_distance`` bits apart meet at least once.
 
-    The 64 bits are cut into so many segments that two near fingerprints differ
-    by at most one bit in one of the first segments, or not at all in one of
-    the others. Every fingerprint is filed under its own value of each segment
-    and, in the first ones, looks up the values one bit away. Of two values one
-    bit apart, exactly one has a zero there, so only zeros need turning.
+    Every fingerprint is filed under its own value of each segment and under
+    those with up to the segment's radius of zeros turned into ones. Two near
+    values meet at the latest where all bits that either of them has are set.
     """
-    segments = max(2, max_distance // 2 + 1)
-    radius, more = divmod(max_distance, segments)
-    bounds = [BITS * i // segments for i in range(segments + 1)]
 
-    def keys(i: int) -> Column:
-        low, high = bounds[i], bounds[i + 1]
+    def keys(i: int, low: int, high: int, radius: int) -> Column:
         value = F.shiftrightunsigned(fp, low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        turned = range(high - low) if i <= more and radius else []
-        ball = F.filter(F.array(*[F.lit(b).cast("bigint") for b in (0, *(1 << b for b in turned))]), lambda b: value.bitwiseAND(b) == 0)
+        turned = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(high - low), n)]
+        ball = F.filter(F.array(*[F.lit(b).cast("bigint") for b in turned]), lambda b: value.bitwiseAND(b) == 0)
         return F.transform(ball, lambda b: value.bitwiseOR(b).bitwiseOR(F.lit(i << 58)))
 
-    used = segments if radius else more + 1
-    return F.flatten(F.array(*[keys(i) for i in range(used)]))
+    return F.flatten(F.array(*[keys(i, *segment) for i, segment in enumerate(_segments(count, max_distance))]))
 
 
 def _near_groups(values: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
@@ -138,7 +161,9 @@ def _bucket_links(frames: Iterator[pd.DataFrame], max_distance: int, scan: int =
         yield links(pd.concat(held))
 
 
-def near_links(fingerprints: DataFrame, max_distance: int, block_rows: int = 1 << 15) -> DataFrame:
+def near_links(
+    fingerprints: DataFrame, max_distance: int, block_rows: int = 1 << 15, segments: int | None = None
+) -> DataFrame:
     """Links (``node``, ``other``) that connect all fingerprints at most ``max_distance`` bits apart.
 
     ``fingerprints`` has distinct values ``fp`` with an integer ``node`` each.
@@ -146,8 +171,11 @@ def near_links(fingerprints: DataFrame, max_distance: int, block_rows: int = 1 <
     each pair of blocks becomes a bucket of its own: no task ever holds more
     than two blocks of one key, and no pair is lost. A bucket returns fewer
     links than it has fingerprints, however many of them are near each other.
+    The number of ``segments`` changes the work, not the groups; by default it
+    follows from the size of the table.
     """
-    filed = fingerprints.select("fp", "node", F.explode(segment_keys(F.col("fp"), max_distance)).alias("key"))
+    segments = segments or segment_count(fingerprints.count(), max_distance)
+    filed = fingerprints.select("fp", "node", F.explode(segment_keys(F.col("fp"), max_distance, segments)).alias("key"))
     large = (
         filed.groupBy("key")
         .count()

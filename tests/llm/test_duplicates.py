@@ -76,8 +76,8 @@ def test_fingerprints_and_groups_match_all_pairs(docs, odd_texts):
     assert {i: r.component_id for i, r in got.items()} == smallest_reachable(prints, linked)
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2, 3, 4, 5, 7])
-def test_near_links_lose_no_pair(spark, distance):
+@pytest.mark.parametrize("distance, segments", [(0, 2), (1, 2), (2, 2), (3, 2), (4, 2), (4, 3), (5, 2), (5, 3), (7, 4)])
+def test_near_links_lose_no_pair(spark, distance, segments):
     rng = random.Random(distance)
     values = {rng.getrandbits(64) for _ in range(60)}
     for v in list(values):
@@ -87,12 +87,17 @@ def test_near_links_lose_no_pair(spark, distance):
             values.add(v)
     prints = dict(enumerate(values))
     signed = [(v - (1 << 64) if v >> 63 else v, i) for i, v in prints.items()]
-    found = simhash.near_links(spark.createDataFrame(signed, "fp bigint, node bigint"), distance, block_rows=8)
+    found = simhash.near_links(spark.createDataFrame(signed, "fp bigint, node bigint"), distance, block_rows=8, segments=segments)
     low = {i: i for i in prints} | {r.node: r.component for r in connected_components(found).collect()}
     linked = [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= distance]
     assert low == smallest_reachable(prints, linked)
 
 
+def test_large_tables_get_wider_segments():
+    assert [simhash.segment_count(n, 4) for n in (0, 10**7, 10**10)] == [3, 3, 2]
+    assert simhash.segment_count(10**12, 0) == 2
+
+
 def test_components_of_a_long_chain(spark):
     ids = random.Random(1).sample(range(500), 500)
     chain = spark.createDataFrame(list(zip(ids, ids[1:])) + [(900, 901), (901, 900), (7, 7)], "node bigint, other bigint")
