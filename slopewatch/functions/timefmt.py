@@ -50,11 +50,6 @@ def floor_micros(ts: Column | str, unit_micros: int) -> Column:
     return t - micros_interval(F.pmod(epoch_micros(t), F.lit(unit_micros)))
 
 
-def bucket_id(ts: Column | str, unit_micros: int) -> Column:
-    """Index of the ``unit_micros``-wide bucket holding a wall-clock time (zone-free)."""
-    return F.floor(epoch_micros(ts) / F.lit(unit_micros)).cast("bigint")
-
-
 def floor_minutes(ts: Column | str, minutes: int = SLOT_MINUTES) -> Column:
     """Floor a timestamp to a multiple of ``minutes`` (10:07:03 gives 10:00:00 for ten minutes)."""
     return floor_micros(ts, minutes * MICROS_PER_MINUTE)

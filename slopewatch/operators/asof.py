@@ -1,41 +1,56 @@
 """As-of lookup: for each probe, the latest data row at or before a target time.
 
-Spark has no as-of join, and an inequality join per device is quadratic.
-A single window over a whole device would put a hot device (one receiver may
-hold a large share of all rows) into one task. Instead the lookup runs in two
-bounded pieces:
-
-1. **Within the target's time bucket.** Data rows and probes are unioned and
-   partitioned by (keys, bucket); a running ``last(..., ignorenulls)`` in time
-   order hands each probe the latest data row of its own bucket at or before
-   the target. A partition holds one bucket (a minute by default) of one key.
-2. **From earlier buckets.** Each (keys, bucket) is reduced to its last row with
-   a partial aggregate; those per-bucket winners and the probes' buckets are
-   ordered per key, so every probe bucket inherits the winner of the latest
-   earlier bucket with data, however old. That window holds one row per bucket,
-   so its size grows with the time span, not with the row count.
-
-The in-bucket answer, when present, is always newer than the inherited one.
+Spark has no as-of join, an inequality join per device is quadratic, and a window
+over a device puts a busy one (one receiver may hold a large share of all rows)
+into one task. Instead data rows and probes are sorted together by key and time.
+That is one exchange, into ranges that cut through busy devices. Each task goes
+once through its range and hands every probe the latest data row so far. Probes
+before the first data row of a range take the last one of the ranges before it,
+a table with one row per task. A row found for another key is no match.
+
 Ties in the data time go to the smallest ``ties_smallest`` values, NULLs last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
-from slopewatch.functions.timefmt import bucket_id
 from slopewatch.operators.ranking import newest_key
+from slopewatch.session import detached
 
-MINUTE_MICROS = 60_000_000
-
-_KIND = "_asof_kind"
-_BUCKET = "_asof_bucket"
 _SORT_TS = "_asof_ts"
 _ROW = "_asof_row"
-_PROBE = "_asof_probe"
+
+
+def _latest_so_far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per probe of a sorted range the latest data row before it, then the last data row of the range."""
+    part = TaskContext.get().partitionId()
+
+    def answers(probes: pa.Array, found: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([probes, found, pa.array(np.full(len(found), part, np.int32))], ["probe", "found", "part"])
+
+    latest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows, probes = batch.column("row"), batch.column("probe")
+        if latest is None:
+            latest = pa.nulls(1, rows.type)
+        is_data = rows.is_valid().to_numpy(zero_copy_only=False)
+        newest = np.maximum.accumulate(np.where(is_data, np.arange(1, len(rows) + 1), 0))
+        known = pa.concat_arrays([latest, rows])
+        yield answers(probes.filter(pa.array(~is_data)), known.take(pa.array(newest[~is_data])))
+        latest = known.take(pa.array(newest[-1:]))
+    if latest is not None:
+        yield answers(pa.nulls(1, probes.type), latest)
 
 
 def asof_latest(
@@ -47,74 +62,36 @@ def asof_latest(
     payload: Sequence[str],
     ties_smallest: Sequence[str] = (),
     out: str = "match",
-    bucket_micros: int = MINUTE_MICROS,
 ) -> DataFrame:
     """Return ``probes`` with a struct column ``out`` holding the matched data row's ``payload``.
 
     ``target`` is a probe column; the match is the data row of equal ``keys`` with
     the greatest ``data_ts`` at or before it. No match gives a NULL struct; a
-    matched row with NULL fields gives a struct with NULL fields.
+    matched row with NULL fields gives a struct with NULL fields. NULL keys and
+    times match nothing. The answers are computed once, into checkpoint files.
 
-    For a few probes per key, ``asof_latest_few`` does the same in one pass.
+    For a few probes per key, ``asof_latest_few`` does the same without sorting ``data``.
     """
-    keys = list(keys)
-    probe_cols = probes.columns
-    payload = list(payload)
-    tie_cols = [c for c in ties_smallest]
-
-    data_rows = data.select(
-        *[F.col(k) for k in keys],
-        bucket_id(F.col(data_ts), bucket_micros).alias(_BUCKET),
-        F.col(data_ts).alias(_SORT_TS),
-        F.struct(*[F.col(c) for c in payload]).alias(_ROW),
-        *[F.col(c).alias(f"_asof_tie{i}") for i, c in enumerate(tie_cols)],
-    )
-    probe_rows = probes.select(
-        *[F.col(k) for k in keys],
-        bucket_id(F.col(target), bucket_micros).alias(_BUCKET),
-        F.col(target).alias(_SORT_TS),
-        F.struct(*[F.col(c) for c in probe_cols]).alias(_PROBE),
-    )
-
-    # 1. latest row inside the probe's own bucket
-    unioned = data_rows.withColumn(_KIND, F.lit(0)).withColumn(_PROBE, F.lit(None).cast(probe_rows.schema[_PROBE].dataType)).unionByName(
-        probe_rows.withColumn(_KIND, F.lit(1)).withColumn(_ROW, F.lit(None).cast(data_rows.schema[_ROW].dataType)),
-        allowMissingColumns=True,
-    )
-    # among data rows of equal time, the winner (smallest tie values, NULLs last) sorts last
-    order = [F.col(_SORT_TS).asc(), F.col(_KIND).asc()]
-    order += [F.col(f"_asof_tie{i}").desc_nulls_first() for i in range(len(tie_cols))]
-    running = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched_in_bucket = (
-        unioned.withColumn("_asof_in", F.last(F.col(_ROW), ignorenulls=True).over(running))
-        .where(F.col(_KIND) == 1)
-        .select(*keys, _BUCKET, _PROBE, "_asof_in")
-    )
-
-    # 2. winner of the latest earlier bucket holding data
-    tie_key_cols = {f"_asof_tie{i}": F.col(f"_asof_tie{i}") for i in range(len(tie_cols))}
-    bucket_last = data_rows.groupBy(*keys, _BUCKET).agg(
-        F.max_by(F.col(_ROW), newest_key(_SORT_TS, list(tie_key_cols))).alias(_ROW)
-    )
-    probe_buckets = probe_rows.select(*keys, _BUCKET).distinct()
-    carry_input = bucket_last.withColumn(_KIND, F.lit(1)).unionByName(
-        probe_buckets.withColumn(_KIND, F.lit(0)).withColumn(_ROW, F.lit(None).cast(data_rows.schema[_ROW].dataType))
-    )
-    # a probe bucket sorts before data of the same bucket, so it only sees earlier buckets
-    carry_window = Window.partitionBy(*keys).orderBy(F.col(_BUCKET), F.col(_KIND)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    carried = (
-        carry_input.withColumn("_asof_prev", F.last(F.col(_ROW), ignorenulls=True).over(carry_window))
-        .where(F.col(_KIND) == 0)
-        .select(*keys, _BUCKET, "_asof_prev")
-    )
-
-    joined = matched_in_bucket.join(carried, [*keys, _BUCKET], "left")
-    return joined.select(
-        *[F.col(f"{_PROBE}.{c}").alias(c) for c in probe_cols],
-        F.coalesce(F.col("_asof_in"), F.col("_asof_prev")).alias(out),
-    )
+    key_cols = [F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]
+    ties = [F.col(c).alias(f"tie{i}") for i, c in enumerate(ties_smallest)]
+    match = F.struct(*key_cols, F.struct(*payload).alias("payload"))
+    rows = data.dropna(subset=[*keys, data_ts]).select(*key_cols, F.col(data_ts).alias("at"), *ties, match.alias("row"))
+    asked = probes.select(*key_cols, F.col(target).alias("at"), F.struct(*probes.columns).alias("probe"))
+    both = rows.unionByName(asked, allowMissingColumns=True)
+
+    # data before probes of the same time; among data of the same time, the winner last
+    order = [*[f"k{i}" for i in range(len(keys))], "at", F.col("probe").isNotNull()]
+    order += [F.col(f"tie{i}").desc_nulls_first() for i in range(len(ties))]
+    schema = StructType().add("probe", both.schema["probe"].dataType).add("found", both.schema["row"].dataType)
+    schema = schema.add("part", IntegerType())
+    answered = detached(both.sort(*order).select("row", "probe").mapInArrow(_latest_so_far, schema))
+
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = answered.where("probe is null").select("part", F.last("found", ignorenulls=True).over(earlier).alias("before"))
+    found = answered.where("probe is not null").join(F.broadcast(handed_on), "part")
+    found = found.select("probe", F.coalesce("found", "before").alias("found"))
+    same_key = reduce(lambda a, b: a & b, [F.col(f"probe.{k}") == F.col(f"found.k{i}") for i, k in enumerate(keys)])
+    return found.select("probe.*", F.when(same_key, F.col("found.payload")).alias(out))
 
 
 def asof_latest_few(

@@ -1,7 +1,7 @@
 """GNSS feed: movement, distance from the first position and daily trimmed means.
 
 All devices are processed in one plan. Per-device top-1 rows are partial
-aggregates, the 24-hour lookback is the bucketed as-of lookup, and the daily
+aggregates, the 24-hour lookback is the sorted as-of lookup, and the daily
 means are trimmed without collecting a day's values, so a high-rate receiver
 holding a large share of the rows does not land in one task.
 """

@@ -2,7 +2,7 @@
 
 The snapshot holds one row per (device, channel) with a title. The feed picks,
 per device and title, the channel with the oldest reading time (then the
-smallest channel number), and looks back into history with the bucketed as-of
+smallest channel number), and looks back into history with the sorted as-of
 lookup for the latest row at least 24 hours older, however old.
 """
 

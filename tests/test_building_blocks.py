@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from slopewatch.functions.geometry import azimuth_deg, displacement_mm
@@ -91,8 +94,6 @@ def test_asof_boundaries_and_ties(spark):
 
 
 def test_asof_equals_brute_force(spark):
-    import random
-
     rng = random.Random(7)
     rows = []
     start = T(2025, 3, 1)
@@ -109,6 +110,37 @@ def test_asof_equals_brute_force(spark):
         assert got[(dev, ts, e)] == want
 
 
+@pytest.mark.parametrize("ranges", [1, 7, 40])
+def test_asof_hands_rows_on_between_ranges(spark, ranges):
+    """Few data rows among many probes, so that whole ranges hold none; NULL keys and times match nothing."""
+    rng = random.Random(ranges)
+    start = T(2025, 3, 1)
+
+    def some(n, *keys):
+        return [(rng.choice(keys), rng.choice([None, *[start + dt.timedelta(minutes=rng.randrange(4000)) for _ in range(20)]]),
+                 rng.choice([None, 1.0, 2.0])) for _ in range(n)]
+
+    data, probes = some(40, "a", "busy", "busy", None), some(900, "a", "busy", "busy", "busy", "unknown", None)
+    schema = "device_id string, ts timestamp_ntz, v double"
+    settings = {"spark.sql.shuffle.partitions": str(ranges), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = asof_latest(spark.createDataFrame(probes, schema), spark.createDataFrame(data, schema), ["device_id"], "ts", "ts",
+                            ["ts", "v"], ["v"], out="m")
+        got = Counter((r.device_id, r.ts, r.v, r.m and tuple(r.m)) for r in found.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+    def latest(device, at):
+        older = [(t, -(v or 9), v) for d, t, v in data if device and at and t and d == device and t <= at]
+        return (max(older)[0], max(older)[2]) if older else None
+
+    assert got == Counter((d, t, v, latest(d, t)) for d, t, v in probes)
+
+
 def test_carry_forward_repeats_newest_until_next(spark):
     first = T(2025, 3, 1, 0, 3, 20)
     df = spark.createDataFrame(
@@ -150,7 +182,6 @@ def test_gnss_value_rules(spark):
 def test_largest_spread_equals_brute_force(spark):
     import itertools
     import math
-    import random
 
     rnd = random.Random(7)
     rows = []
@@ -175,9 +206,7 @@ def test_largest_spread_equals_brute_force(spark):
         assert math.isclose(got[key], expected[key], rel_tol=1e-12, abs_tol=1e-15), key
 
 
-def test_asof_few_probes_equal_bucketed_lookup(spark):
-    import random
-
+def test_asof_few_probes_equal_sorted_lookup(spark):
     from slopewatch.operators.asof import asof_latest_few
 
     rng = random.Random(11)
@@ -198,8 +227,6 @@ def test_asof_few_probes_equal_bucketed_lookup(spark):
 
 def test_trimmed_means_of_many_tasks_in_one_scan(spark, scratch_dir):
     import math
-    import random
-
     rng = random.Random(8)
     rows = [(rng.choice(["a", "b", None]), rng.randrange(3), rng.choice([None, math.nan, *[rng.gauss(0, 9) for _ in range(9)]]), 1.5)
             for _ in range(3000)] + [("empty", 0, None, None)]
