logger_new_readings: read logger times with one cast

Symptom: taking in landed logger files spent nearly all its CPU on parsing lines, about 50 microseconds for each.
Evidence: 1372 CPU seconds a GB; the time was put together from repeated splits, so the generated method exceeded the 8000 bytes up to which the JVM compiles, and every line was interpreted.
Fix: parse_logger_time tests the pattern once and casts the text to a time, which accepts and rejects the same texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1655 -> 488 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 124 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8538 -> 1616 s, shuffle 5.27 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 208 -> 34 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 1 GB of input CPU 1594 -> 555 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 131 -> 27 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -123,14 +123,10 @@ def parse_logger_time(text: Column | str) -> Column:
     """Parse ``yyyy/M/d H:m:s`` or ``yyyy-M-d H:m:s`` into ``timestamp_ntz``; NULL if invalid.
 
     Invalid calendar values (month 13, 30 February, hour 24, second 60) give NULL as well.
-    One pattern test and one split per value.
+    One pattern test and one cast per value.
     """
     t = col_of(text)
-    parts = F.split(t, r"[/: -]")
-    fields = [F.try_element_at(parts, F.lit(i + 1)) for i in range(6)]
-    # make_timestamp reads second 60 as the next minute; as text it is invalid
-    valid = t.rlike(_LOGGER_TIME_PATTERN) & (fields[5].cast("int") < 60)
-    return F.when(valid, F.try_make_timestamp_ntz(*[f.cast("int") for f in fields[:5]], fields[5].cast("decimal(8,6)")))
+    return F.when(t.rlike(_LOGGER_TIME_PATTERN), F.replace(t, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
 
 
 def parse_slot_text(text: Column | str) -> Column:

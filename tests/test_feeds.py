@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import xml.etree.ElementTree as ET
 from decimal import Decimal
 
@@ -44,6 +45,18 @@ def test_logger_csv_example(spark):
     assert [(r.line_no, r.winner_line_no) for r in logger_csv.duplicate_lines(parsed).collect()] == [(22, 19)]
 
 
+def test_parser_is_small_enough_to_be_compiled(spark, capsys):
+    files = spark.createDataFrame([], LANDINGS)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        logger.csv_parse(files, _manifest(spark, "L.csv")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
+
+
 def test_tail_keeps_last_lines(spark):
     lines = [f"2024/01/01 {i // 60:02d}:{i % 60:02d}:00,{i},1,1,1,1" for i in range(25)]
     body = PREAMBLE + "header\n" + "\n".join(lines) + "\n"
