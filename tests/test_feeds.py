@@ -57,6 +57,21 @@ def test_parser_is_small_enough_to_be_compiled(spark, capsys):
     assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
 
 
+def test_each_line_time_is_parsed_once(spark):
+    rows = logger.csv_parse(spark.createDataFrame([], LANDINGS), _manifest(spark, "L.csv"))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
+def test_odd_line_breaks_and_lines_without_a_time(spark):
+    # deliberately odd lines, made up for the test
+    lines = ["2024/01/01 00:00:00,0,1\r", "\r", "\r\r", "x\ry,0,2", "2024/01/01 00:10:00\r\r", ",0,3", ",0,4", "2024/01/01 00:20:00,0,5"]
+    files = spark.createDataFrame([("L.csv", T(2024, 1, 2), PREAMBLE + "header\n" + "\n".join(lines)), ("L.csv", None, None)], LANDINGS)
+    parsed = logger_csv.parsed_lines(files, _manifest(spark, "L.csv"))
+    assert {r.line_no: r.raw for r in parsed.collect()} == {
+        18: "2024/01/01 00:00:00,0,1", 21: "x\ry,0,2", 22: "2024/01/01 00:10:00", 23: ",0,3", 24: ",0,4", 25: "2024/01/01 00:20:00,0,5"}
+    assert {r.line_no for r in logger_csv.good_rows(parsed).collect()} == {18, 22, 25}
+
+
 def test_tail_keeps_last_lines(spark):
     lines = [f"2024/01/01 {i // 60:02d}:{i % 60:02d}:00,{i},1,1,1,1" for i in range(25)]
     body = PREAMBLE + "header\n" + "\n".join(lines) + "\n"
